@@ -21,7 +21,13 @@ from pyspark.sql import types as T
 
 from topicmix.operators.gaussian import Factors, Mixture
 
-OUTPUTS = ("log_pdf", "maha2")
+# Arrays the scoring kernel can return per point and model:
+#   log_pdf        ln pdf_j(x)
+#   maha2          squared Mahalanobis distance to component j
+#   log_weighted   ln weight_j + ln pdf_j(x)
+#   posterior      weight_j·pdf_j(x) / Σ_i weight_i·pdf_i(x), exact in log space
+#   responsibility (floor + weight_j·pdf_j(x)) / Σ_i (floor + weight_i·pdf_i(x))
+OUTPUTS = ("log_pdf", "maha2", "log_weighted", "posterior", "responsibility")
 _SQL_TYPES = {"string": T.StringType(), "int": T.IntegerType(), "bigint": T.LongType(), "double": T.DoubleType()}
 
 
@@ -61,6 +67,20 @@ def constant_column(value, sql_type: str, n: int):
     return pa.array([value] * n, type=arrow_type)
 
 
+def _output(name: str, fac: Factors, maha: np.ndarray, floor: float) -> np.ndarray:
+    from topicmix.operators.gaussian import log_sum_exp, log_weighted
+
+    if name == "maha2":
+        return maha
+    log_pdf = fac.log_const[None, :] - 0.5 * maha
+    if name == "log_pdf":
+        return log_pdf
+    la = log_weighted(fac, log_pdf, floor if name == "responsibility" else 0.0)
+    if name == "log_weighted":
+        return la
+    return np.exp(la - log_sum_exp(la)[:, None])
+
+
 def broadcast_models(spark, payload):
     """Ship a model-sized payload to executors once."""
     return spark.sparkContext.broadcast(payload)
@@ -73,6 +93,7 @@ def score_models(
     tags: Sequence[tuple[str, str]] = (),
     outputs: Sequence[str] = ("log_pdf",),
     vector_col: str = "vector",
+    floor: float = 2.0 ** -23,
 ) -> DataFrame:
     """One row per point and model: ``keep..., tags..., <outputs as array<double> of k values>``.
 
@@ -114,7 +135,7 @@ def score_models(
                 cols = list(kept)
                 cols += [constant_column(v, t, n) for v, (_, t) in zip(tag_values, tags)]
                 for o in outputs:
-                    cols.append(list_column(maha if o == "maha2" else fac.log_const[None, :] - 0.5 * maha))
+                    cols.append(list_column(_output(o, fac, maha, floor)))
                 yield pa.RecordBatch.from_arrays(cols, names=names)
 
     return points.select(*dict.fromkeys([*keep, vector_col])).mapInArrow(kernel, schema)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmix.config import PROJECT_FLOOR, job_folder
-from topicmix.functions.arrays import add_arrays, entropy, exp_all, first_argmax, literal_array, normalise_log
+from topicmix.functions.arrays import entropy, exp_all, first_argmax, literal_array
 from topicmix.operators.gaussian import Mixture
 from topicmix.operators.scoring import mixture_measures, score_models
 from topicmix.operators.topk import top_per_group
@@ -32,8 +32,8 @@ def log_weights(mix: Mixture) -> Column:
     return literal_array([math.log(w) if w > 0 else float("-inf") for w in mix.weights])
 
 
-def scored(points: DataFrame, mix: Mixture, keep=KEYS, outputs=("log_pdf",)) -> DataFrame:
-    return score_models(points, [((), mix)], keep, outputs=outputs)
+def scored(points: DataFrame, mix: Mixture, keep=KEYS, outputs=("log_pdf",), floor: float = PROJECT_FLOOR) -> DataFrame:
+    return score_models(points, [((), mix)], keep, outputs=outputs, floor=floor)
 
 
 def long_form(df: DataFrame, keep, array_col: str, name: str) -> DataFrame:
@@ -41,35 +41,21 @@ def long_form(df: DataFrame, keep, array_col: str, name: str) -> DataFrame:
     return df.select(*keep, F.posexplode(array_col).alias("component", name))
 
 
-def posterior(log_pdf: Column, mix: Mixture) -> Column:
-    return normalise_log(add_arrays(log_pdf, log_weights(mix)))
-
-
-def responsibilities_col(log_pdf: Column, mix: Mixture, floor: float) -> Column:
-    """a_j = floor + weight_j·pdf_j normalised over j, in log space."""
-    la = add_arrays(log_pdf, log_weights(mix))
-    if floor > 0:
-        lf = math.log(floor)
-        la = F.transform(la, lambda x: F.greatest(x, F.lit(lf)) + F.log1p(F.exp(-F.abs(x - F.lit(lf)))))
-    return normalise_log(la)
-
-
 def predict_soft(points: DataFrame, mix: Mixture, mode: str = "density", keep=KEYS) -> DataFrame:
     """``keep…, scores``: k raw densities (``density``) or k posteriors (``posterior``)."""
-    s = scored(points, mix, keep)
-    col = exp_all(F.col("log_pdf")) if mode == "density" else posterior(F.col("log_pdf"), mix)
-    return s.select(*keep, col.alias("scores"))
+    if mode == "density":
+        return scored(points, mix, keep).select(*keep, exp_all(F.col("log_pdf")).alias("scores"))
+    return scored(points, mix, keep, ("posterior",)).select(*keep, F.col("posterior").alias("scores"))
 
 
 def predict_hard(points: DataFrame, mix: Mixture, mode: str = "density", keep=KEYS) -> DataFrame:
     """``keep…, topic, score``: densest component and its density, or most probable and its probability."""
-    s = scored(points, mix, keep)
     if mode == "density":
+        s = scored(points, mix, keep)
         return s.select(*keep, first_argmax(F.col("log_pdf")).alias("topic"), F.exp(F.array_max("log_pdf")).alias("score"))
-    weighted = add_arrays(F.col("log_pdf"), log_weights(mix))
-    p = s.select(*keep, weighted.alias("lw"), posterior(F.col("log_pdf"), mix).alias("p"))
-    topic = first_argmax(F.col("lw"))
-    return p.select(*keep, topic.alias("topic"), F.element_at("p", topic + 1).alias("prob"))
+    s = scored(points, mix, keep, ("log_weighted", "posterior"))
+    topic = first_argmax(F.col("log_weighted"))
+    return s.select(*keep, topic.alias("topic"), F.element_at("posterior", topic + 1).alias("prob"))
 
 
 def _proj(spark, tables_dir):
@@ -125,9 +111,8 @@ def predict_hard_posterior_job(spark: SparkSession, tables_dir: str) -> DataFram
 def responsibilities_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """E-step shares with the project's floor for every 2-D point and component."""
     pts, mix = _proj(spark, tables_dir)
-    s = scored(pts, mix, ["source", "line_no"])
-    r = s.select("source", "line_no", responsibilities_col(F.col("log_pdf"), mix, PROJECT_FLOOR).alias("r"))
-    return long_form(r, ["source", "line_no"], "r", "r")
+    s = scored(pts, mix, ["source", "line_no"], ("responsibility",), PROJECT_FLOOR)
+    return long_form(s, ["source", "line_no"], "responsibility", "r")
 
 
 def _snapshots(spark, tables_dir, runs):
@@ -206,7 +191,9 @@ def write_topic_partitions_job(spark: SparkSession, tables_dir: str, out_dir: st
 def topic_sizes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic: points won by density, posterior mass held, and the model weight."""
     pts, mix = _proj(spark, tables_dir)
-    s = scored(pts, mix, []).select(first_argmax(F.col("log_pdf")).alias("hard"), posterior(F.col("log_pdf"), mix).alias("p"))
+    s = scored(pts, mix, [], ("log_pdf", "posterior")).select(
+        first_argmax(F.col("log_pdf")).alias("hard"), F.col("posterior").alias("p")
+    )
     per_topic = s.select("hard", F.posexplode("p").alias("topic", "p")).groupBy("topic").agg(
         F.sum("p").alias("posterior_mass"), F.count_if(F.col("hard") == F.col("topic")).alias("hard_count")
     )
@@ -238,7 +225,7 @@ def word_posteriors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``word, probs``: each distinct word's posterior (first line per word) under snapshot 5."""
     pts, mix = _proj(spark, tables_dir)
     words = inputs.first_line_per_word(pts)
-    return scored(words, mix, ["word"]).select("word", posterior(F.col("log_pdf"), mix).alias("probs"))
+    return scored(words, mix, ["word"], ("posterior",)).select("word", F.col("posterior").alias("probs"))
 
 
 def word_topic_entropy_job(spark: SparkSession, tables_dir: str) -> DataFrame:
