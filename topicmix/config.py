@@ -42,7 +42,7 @@ def checkpoint_root(spark: SparkSession) -> str:
             raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="topicmix-")
         spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
+        root = spark.sparkContext._jsc.sc().getCheckpointDir().get()
     return root
 
 

@@ -54,7 +54,7 @@ def fit_models(
     vector_col: str = "vector",
 ) -> dict[tuple, Fit]:
     """Fit every start model by EM over the same cached points; converged models drop out."""
-    cached = points.select(vector_col).persist(StorageLevel.MEMORY_AND_DISK)
+    cached = spread(points.select(vector_col)).persist(StorageLevel.MEMORY_AND_DISK)
     fits = {key: Fit(m, 0, [(start_iteration, m)], []) for key, m in starts.items()}
     active = dict(starts)
     previous: dict[tuple, float | None] = {key: None for key in starts}
@@ -83,6 +83,18 @@ def fit_models(
     return fits
 
 
+def spread(points: DataFrame) -> DataFrame:
+    """Points that are iterated over many times, spread over at least every core of the cluster.
+
+    Inputs with fewer partitions than cores (one large file, say) are hash-repartitioned once before
+    caching, so each EM pass runs on all cores; inputs that are already split are left as they are.
+    """
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    if points.rdd.getNumPartitions() < cores:
+        return points.repartition(cores)
+    return points
+
+
 def fit_mixture(points: DataFrame, start: Mixture, **kwargs) -> Fit:
     """Fit one model (see ``fit_models`` for the parameters)."""
     return fit_models(points, {(): start}, **kwargs)[()]
