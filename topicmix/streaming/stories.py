@@ -25,7 +25,6 @@ from topicmix.operators.bags import bag_average
 from topicmix.plans.prediction import word_posteriors
 from topicmix.plans.stories import STORY_ATTRIBUTES, ranked_topics
 from topicmix.sources.stories import STORY_COLUMNS, rejection_reason
-from topicmix.sources.tables import load_table
 from topicmix.streaming import changelog
 
 CLEAN_COLUMNS = STORY_COLUMNS + ["versions"]
@@ -33,7 +32,7 @@ CLEAN_COLUMNS = STORY_COLUMNS + ["versions"]
 
 def story_stream(spark: SparkSession, tables_dir: str, files_per_batch: int = 1) -> DataFrame:
     """The stories table read as a file stream (new files are picked up as they land)."""
-    schema = load_table(spark, tables_dir, "stories").schema
+    schema = spark.read.option("pathGlobFilter", "stories*.parquet").parquet(tables_dir).schema
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)

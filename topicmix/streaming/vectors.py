@@ -17,12 +17,11 @@ from topicmix.operators.gaussian import Mixture
 from topicmix.plans import inputs
 from topicmix.plans.prediction import predict_hard
 from topicmix.sources.lines import judged_lines
-from topicmix.sources.tables import load_table
 from topicmix.streaming import changelog
 
 
 def line_stream(spark: SparkSession, tables_dir: str, name: str = "vector_lines", files_per_batch: int = 1) -> DataFrame:
-    schema = load_table(spark, tables_dir, name).schema
+    schema = spark.read.option("pathGlobFilter", f"{name}*.parquet").parquet(tables_dir).schema
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
