@@ -1,0 +1,42 @@
+import random
+
+from topicmix.llm import lines
+
+
+def removed(spark, rows):
+    df = spark.createDataFrame(rows, "doc_id long, text string, removed_lines string")
+    return {(r.doc_id, r.text): r.removed_lines for r in lines.remove_repeated_chunks(df).collect()}
+
+
+def test_chunks_resist_shifts():
+    draw = random.Random(1)
+    shared = "\n".join(f"line {draw.random()}" for _ in range(60)).encode()
+    assert b"".join(lines.cut_lines(shared)) == shared
+    own = set(lines.cut_lines(shared))
+    shifted = lines.cut_lines(b"new first line\nanother\n" + shared)
+    assert len(own & set(shifted)) >= len(own) - 3
+    assert lines.cut_lines(b"") == [b""] and lines.cut_lines(b"\n\n\r\n") and lines.chunk_key(b"\n\n\n") is None
+
+
+def test_passage_stays_in_first_document(spark):
+    passage = "\n".join(f"shared line {i}" for i in range(30))
+    rows = [(i, f"own {i} a\nown {i} b\n{passage}\nown {i} c", None) for i in (4, 2, 9)]
+    got = {doc_id: (text, count) for (doc_id, text), count in removed(spark, rows).items()}
+    assert got[2] == (rows[1][1], 0)
+    for doc_id in (4, 9):
+        text, count = got[doc_id]
+        assert text.startswith(f"own {doc_id} a") and f"own {doc_id} c" in text
+        assert count >= 20 and text.count("\n") + count == rows[0][1].count("\n")
+
+
+def test_colliding_hashes_remove_nothing(spark, monkeypatch):
+    monkeypatch.setattr(lines, "_keys", lambda docs, with_text: spark.createDataFrame(
+        [(1, b"k", b"one"), (2, b"k", b"two"), (1, b"m", b"same"), (3, b"m", b"same")], "doc_id long, key binary, chunk binary"))
+    assert [tuple(r) for r in lines.repeated_chunks(None).collect()] == [(b"m", 1)]
+
+
+def test_odd_rows(spark):
+    text = "a one\nb two\nc three\nd four\ne five\nf six"
+    got = removed(spark, [(None, text, "x"), (1, text, "x"), (1, text, "x"), (2, None, "x"), (3, "", "x"), (4, "\n\n\n", "x"), (5, "\n\n\n", "x")])
+    assert got == {(None, text): 0, (1, text): 0, (2, None): 0, (3, ""): 0, (4, "\n\n\n"): 0, (5, "\n\n\n"): 0}
+    assert removed(spark, []) == {}
