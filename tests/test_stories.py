@@ -49,19 +49,36 @@ def test_tokens_are_lower_cased_letter_runs(spark):
     assert got == ["café", "café", "p", "été", "amp", "x", "cafe", "s"]
 
 
-@pytest.mark.parametrize("max_words", [1000, 0])
-def test_bag_average_worked_case_and_plans_agree(spark, max_words):
+@pytest.mark.parametrize("max_bytes", [1000, 0])
+def test_bag_average_worked_case_and_plans_agree(spark, max_bytes):
     docs = spark.createDataFrame(
         [(1, ["a", "a", "b", "z"]), (2, ["z"]), (3, [])], "story_id bigint, tokens array<string>"
     )
     vocab = spark.createDataFrame([("a", [1.0, 0.0]), ("b", [0.25, 0.75])], "word string, probs array<double>")
-    rows = {r["story_id"]: r for r in bag_average(docs, vocab, ["story_id"], max_words=max_words).collect()}
+    rows = {r["story_id"]: r for r in bag_average(docs, vocab, ["story_id"], max_bytes=max_bytes).collect()}
     assert (rows[1]["tokens"], rows[1]["known"]) == (4, 3)
     np.testing.assert_allclose(rows[1]["scores"], [0.75, 0.25])
     assert (rows[2]["tokens"], rows[2]["known"], rows[2]["scores"]) == (1, 0, None)
     assert (rows[3]["tokens"], rows[3]["known"]) == (0, 0)
 
 
+@pytest.mark.parametrize("max_bytes", [1000, 0])
+def test_bag_average_keeps_documents_with_missing_attributes(spark, max_bytes):
+    docs = spark.createDataFrame(
+        [(1, None, None, ["a", "z"]), (2, "t", None, ["a"]), (3, None, T0, ["b"]), (4, None, None, ["z"]), (5, None, None, [])],
+        "story_id bigint, title string, published_at timestamp, tokens array<string>",
+    )
+    vocab = spark.createDataFrame([("a", [1.0, 0.0]), ("b", [0.25, 0.75])], "word string, probs array<double>")
+    got = bag_average(docs, vocab, ["story_id", "title", "published_at"], max_bytes=max_bytes).collect()
+    assert {r["story_id"]: (r["title"], r["published_at"], r["tokens"], r["known"], r["scores"]) for r in got} == {
+        1: (None, None, 2, 1, [1.0, 0.0]),
+        2: ("t", None, 1, 1, [1.0, 0.0]),
+        3: (None, T0, 1, 1, [0.25, 0.75]),
+        4: (None, None, 1, 0, None),
+        5: (None, None, 0, 0, None),
+    }
+
+
 def test_tags_rank_by_score_then_topic(spark):
     scores = spark.createDataFrame(
         [(1, "u", 3, [0.1, 0.3, 0.3, 0.2, 0.1])], "story_id bigint, url string, known bigint, scores array<double>"

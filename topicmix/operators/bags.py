@@ -6,11 +6,12 @@ For every document with token array t and a vocabulary table V of ``word → vec
 
 Two plans compute the same rows:
 
-* **broadcast** (vocabulary of at most ``max_words`` words): the vocabulary goes to every executor
+* **broadcast** (vocabulary of at most ``max_bytes``): the vocabulary goes to every executor
   once; each task maps its tokens to vocabulary rows with Arrow's vectorised set lookup and sums
   them with ``bincount``.  Documents are never shuffled and tokens never become rows.
 * **join** (larger vocabularies): token counts per document are joined to the vocabulary on the
   token (adaptive execution splits hot tokens), spread over the K components and summed per document.
+  Documents are told apart by all of ``keep``; null attributes are equal to each other.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ from pyspark.sql import types as T
 
 from topicmix.operators.scoring import broadcast_models
 
-# Largest vocabulary shipped to executors whole (about 8·K bytes per word plus the word itself).
-MAX_BROADCAST_WORDS = 500_000
+# Largest vocabulary shipped to executors whole: the bytes of its words and vectors.
+MAX_BROADCAST_BYTES = 256 << 20
 
 
 def bag_average(
@@ -33,11 +34,11 @@ def bag_average(
     tokens_col: str = "tokens",
     word_col: str = "word",
     vector_col: str = "probs",
-    max_words: int = MAX_BROADCAST_WORDS,
+    max_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """``keep…, tokens, known, scores`` (scores null when no token is known)."""
-    n_words = vocab.count()
-    if n_words <= max_words:
+    size = F.octet_length(word_col) + 8 * F.size(vector_col)
+    if (vocab.agg(F.sum(size)).first()[0] or 0) <= max_bytes:
         return _broadcast_plan(docs, vocab, keep, tokens_col, word_col, vector_col)
     return _join_plan(docs, vocab, keep, tokens_col, word_col, vector_col)
 
@@ -97,20 +98,20 @@ def _join_plan(docs, vocab, keep, tokens_col, word_col, vector_col):
     counts = docs.select(*keep, F.explode(tokens_col).alias("_t")).groupBy(*keep, "_t").agg(F.count(F.lit(1)).alias("_c"))
     lookup = vocab.select(F.col(word_col).alias("_t"), F.col(vector_col).alias("_v"))
     joined = counts.join(lookup, "_t", "left")
-    totals = joined.groupBy(*keep).agg(
-        F.sum("_c").alias("tokens"), F.sum(F.when(F.col("_v").isNotNull(), F.col("_c")).otherwise(0)).alias("known")
+    # A word outside the vocabulary keeps one row, without a component.
+    spread = joined.select(*keep, "_c", F.posexplode_outer("_v").alias("_j", "_p"))
+    per = spread.groupBy(*keep, "_j").agg(F.sum("_c").alias("_n"), F.sum(F.col("_c") * F.col("_p")).alias("_s"))
+    known = F.coalesce(F.max(F.when(F.col("_j") == 0, F.col("_n"))), F.lit(0))
+    unknown = F.coalesce(F.max(F.when(F.col("_j").isNull(), F.col("_n"))), F.lit(0))
+    entries = F.sort_array(F.collect_list(F.when(F.col("_j").isNotNull(), F.struct("_j", "_s"))))
+    with_tokens = per.groupBy(*keep).agg(
+        (known + unknown).alias("tokens"), known.alias("known"), entries.alias("_e")
+    ).select(
+        *keep, "tokens", "known",
+        F.when(F.col("known") > 0, F.transform("_e", lambda e: e["_s"] / F.col("known"))).alias("scores"),
     )
-    spread = joined.where(F.col("_v").isNotNull()).select(*keep, "_c", F.posexplode("_v").alias("_j", "_p"))
-    per = spread.groupBy(*keep, "_j").agg(F.sum(F.col("_c") * F.col("_p")).alias("_s"))
-    arrays = per.groupBy(*keep).agg(F.sort_array(F.collect_list(F.struct("_j", "_s"))).alias("_e"))
     no_tokens = docs.where(F.size(tokens_col) == 0).select(
         *keep, F.lit(0).cast("bigint").alias("tokens"), F.lit(0).cast("bigint").alias("known"),
         F.lit(None).cast("array<double>").alias("scores"),
     )
-    with_tokens = totals.join(arrays, keep, "left").select(
-        *keep,
-        F.col("tokens").cast("bigint").alias("tokens"),
-        F.col("known").cast("bigint").alias("known"),
-        F.transform("_e", lambda e: e["_s"] / F.col("known")).alias("scores"),
-    )
     return with_tokens.unionByName(no_tokens)
