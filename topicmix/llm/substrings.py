@@ -5,6 +5,7 @@ with the smallest hash among those within the string, so neighbouring suffixes m
 together as one piece of text.  Sampled splitters range-partition the pieces by leading token into buckets
 of like size; each bucket sorts its suffixes by multikey quicksort, eight bytes at a time.  Equal strings
 have equal leading tokens and splitters never part a token, so no bucket boundary runs between equals.
+Pieces whose text around the leading token stands in one document alone are left out before the sort.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from topicmix.llm.common import slices, utf8
 
 LENGTH = 50
 TOKEN = 8
-BUCKET_BYTES = 6_000_000  # of text per bucket: what one task sorts at once
+BUCKET_BYTES = 4_000_000  # of text per bucket: what one task sorts at once
 SHEET_BYTES = 8_000_000  # of text cut at once
 SAMPLE_DOCUMENTS = 1000  # read to place the splitters; they only balance the buckets
 
@@ -33,9 +34,13 @@ def words_at(text: np.ndarray) -> np.ndarray:
     return np.ndarray((max(0, len(text) - 7),), "<u8", text, 0, (1,))
 
 
+def token_hashes(text: np.ndarray) -> np.ndarray:
+    return ((words_at(text) * _MIX) >> np.uint64(32)).astype(np.uint32)
+
+
 def leading_tokens(text: np.ndarray, length: int = LENGTH) -> np.ndarray:
     """For every string of ``length`` bytes, the smallest hash of its tokens."""
-    low = ((words_at(text) * _MIX) >> np.uint64(32)).astype(np.uint32)
+    low = token_hashes(text)
     width, span = length - TOKEN + 1, 1
     while span * 2 <= width:
         low = np.minimum(low[:-span], low[span:])
@@ -63,6 +68,38 @@ def cut_pieces(texts: list[bytes], length: int = LENGTH) -> tuple[np.ndarray, ..
     return joined, first, last - first + length, low[first], np.searchsorted(ends, first, "right")
 
 
+def promising_pieces(text: np.ndarray, sizes: np.ndarray, owner: np.ndarray, length: int = LENGTH) -> np.ndarray:
+    """Which pieces can share a string of ``length`` bytes with another owner's piece.
+
+    Such a string holds the leading token with at least half of its other bytes on one side of it.  A piece
+    stays if its token, with whole words of that many bytes before or after it, has several owners.
+    """
+    words, ends = words_at(text), np.cumsum(sizes)
+    starts = ends - sizes
+    hashes = np.full(len(text), 0xFFFFFFFF, np.uint32)
+    hashes[: len(words)] = token_hashes(text)
+    hashes[(ends[:, None] - np.arange(1, TOKEN)).ravel()] = 0xFFFFFFFF
+    hits = np.nonzero(hashes == np.repeat(np.minimum.reduceat(hashes, starts), sizes))[0]
+    piece = np.searchsorted(starts, hits, "right") - 1
+    reach = (length - TOKEN + 1) // 2 // TOKEN * TOKEN
+    stays = np.zeros(len(sizes), bool)
+    for side in (1, -1):
+        whole = (hits + TOKEN + reach <= ends[piece]) if side > 0 else (hits - reach >= starts[piece])
+        at, own = hits[whole], piece[whole]
+        if not len(at):
+            continue
+        key = words[at]
+        for offset in range(TOKEN, reach + 1, TOKEN):
+            key = (key ^ (key >> np.uint64(31))) * _MIX + words[at + side * offset]
+        order = np.argsort(key)
+        key, own = key[order], own[order]
+        groups = np.concatenate([[0], np.nonzero(key[1:] != key[:-1])[0] + 1])
+        several = np.minimum.reduceat(owner[own], groups) < np.maximum.reduceat(owner[own], groups)
+        stays[own[np.repeat(several, np.diff(np.append(groups, len(own))))]] = True
+    # Strings too short for a whole word on either side are all compared.
+    return stays if reach else np.ones(len(sizes), bool)
+
+
 def repeated_starts(text: np.ndarray, at: np.ndarray, owner: np.ndarray, length: int = LENGTH) -> np.ndarray:
     """Which suffixes start with ``length`` bytes that a smaller owner has too; as positions in ``at``.
 
@@ -71,6 +108,8 @@ def repeated_starts(text: np.ndarray, at: np.ndarray, owner: np.ndarray, length:
     """
     words = words_at(text)
     live, group = np.arange(len(at)), None
+    if not len(at):
+        return live
     for offset in [*range(0, length - TOKEN, TOKEN), length - TOKEN]:
         symbol = words[at[live] + offset]
         order = np.argsort(symbol, kind="stable") if group is None else np.lexsort((symbol, group))
@@ -131,7 +170,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     splitters = _splitters(docs, 1 + total // BUCKET_BYTES, length)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pack = zstandard.ZstdCompressor(level=3).compress
+        pack = zstandard.ZstdCompressor(level=6).compress
         for ids, marks, texts in _sheets(batches):
             joined, first, sizes, tokens, number = cut_pieces(texts, length)
             begins = np.cumsum([0, *map(len, texts)])
@@ -143,44 +182,48 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 size, start = sizes[own], first[own]
                 into = np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
                 used, place = np.unique(number[own], return_inverse=True)
-                within = start - begins[number[own]]
                 row = [
-                    at, ids[used].tobytes(), marks[used].tobytes(), pack(place.astype(np.uint32).tobytes()),
-                    pack(within.astype(np.uint32).tobytes()), pack(size.astype(np.uint32).tobytes()), pack(joined[into].tobytes()),
+                    at, ids[used].tobytes(), marks[used].tobytes(), pack(begins[used].astype(np.uint32).tobytes()),
+                    pack(np.diff(place, prepend=0).astype(np.uint32).tobytes()),
+                    pack(np.diff(start, prepend=0).astype(np.uint32).tobytes()),
+                    pack(size.astype(np.uint32).tobytes()), pack(joined[into].tobytes()),
                 ]
-                types = [pa.int32()] + [pa.binary()] * 6
+                types = [pa.int32()] + [pa.binary()] * 7
                 yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)], _PIECE)
 
     def sort(table: pa.Table) -> pa.Table:
         unpack = zstandard.ZstdDecompressor().decompress
         ids, marks, owner, within, sizes, texts, known = [], [], [], [], [], [], 0
-        for _, i, m, p, w, s, t in zip(*(column.to_pylist() for column in table.columns)):
+        for _, i, m, b, p, w, s, t in zip(*(column.to_pylist() for column in table.columns)):
+            begins, place, start, size = (np.frombuffer(unpack(x), np.uint32).astype(np.int64) for x in (b, p, w, s))
+            place = np.cumsum(place)
             ids.append(np.frombuffer(i, np.int64))
             marks.append(np.frombuffer(m, np.uint32))
-            owner.append(np.frombuffer(unpack(p), np.uint32) + known)
-            within.append(np.frombuffer(unpack(w), np.uint32))
-            sizes.append(np.frombuffer(unpack(s), np.uint32))
+            owner.append(place + known)
+            within.append(np.cumsum(start) - begins[place])
+            sizes.append(size)
             texts.append(unpack(t))
-            known += len(ids[-1])
-        ids, marks, owner = np.concatenate(ids), np.concatenate(marks), np.concatenate(owner).astype(np.int64)
-        within, sizes = np.concatenate(within).astype(np.int64), np.concatenate(sizes).astype(np.int64)
+            known += len(begins)
+        ids, marks, owner, within, sizes = map(np.concatenate, (ids, marks, owner, within, sizes))
         text = np.frombuffer(b"".join(texts), np.uint8)
         del texts
+        begin = np.cumsum(sizes) - sizes
+        kept = promising_pieces(text, sizes, ids[owner], length)
+        begin, owner, within, sizes = begin[kept], owner[kept], within[kept], sizes[kept]
         count = sizes - length + 1
         step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-        at = np.repeat(np.cumsum(sizes) - sizes, count) + step
         piece = np.repeat(np.arange(len(sizes), dtype=np.int32), count)
-        found = repeated_starts(text, at, ids[owner][piece], length)
+        found = repeated_starts(text, np.repeat(begin, count) + step, ids[owner][piece], length)
         documents, start = owner[piece[found]], within[piece[found]] + step[found]
         return _spans(ids, marks, documents, start, length)
 
     pieces = docs.where("id is not null").select("id", "mark", "text").mapInArrow(
-        cut, "bucket int, ids binary, marks binary, place binary, within binary, sizes binary, text binary"
+        cut, "bucket int, ids binary, marks binary, begins binary, place binary, starts binary, sizes binary, text binary"
     )
     return pieces.groupBy("bucket").applyInArrow(sort, "id long, mark long, spans binary")
 
 
-_PIECE = ["bucket", "ids", "marks", "place", "within", "sizes", "text"]
+_PIECE = ["bucket", "ids", "marks", "begins", "place", "starts", "sizes", "text"]
 
 
 def _spans(ids: np.ndarray, marks: np.ndarray, documents: np.ndarray, start: np.ndarray, length: int) -> pa.Table:
