@@ -39,3 +39,14 @@ def utf8(column: pa.Array) -> list[bytes]:
 def let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` computed once per row, however often the body uses it."""
     return F.transform(F.array(value), body)[0]
+
+
+def hashed_sample(df: DataFrame, hashed: Column, rows: int) -> DataFrame:
+    """The ``rows`` rows with the smallest ``hashed``, all of them if there are fewer.
+
+    Only hashes are sorted, so wide rows stay where they are.  Rows with equal hashes stay or go together,
+    which may give a few rows more.
+    """
+    name = "_hashed"
+    last = df.select(hashed.alias(name)).orderBy(name).limit(rows).agg(F.max(name)).first()[0]
+    return df.where(hashed <= F.lit(last)) if last is not None else df.limit(0)

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicmix.llm.common import slices, utf8
+from topicmix.llm.common import hashed_sample, slices, utf8
 
 # Most labelled documents that a fit reads.  More of them no longer change the weights much.
 FIT_ROWS = 20_000
@@ -107,9 +107,9 @@ def fit_ordinal(rows: list[np.ndarray], grades: np.ndarray, n_grades: int = GRAD
 
 
 def fit_grades(rated: DataFrame, fit_rows: int = FIT_ROWS, n_grades: int = GRADES) -> OrdinalModel:
-    """Fit on at most ``fit_rows`` rows of ``rated(doc_id, text, grade)``, chosen by a hash of the id.
+    """Fit on ``fit_rows`` rows of ``rated(doc_id, text, grade)`` at most, chosen by a hash of the id.
 
-    Rows with a null grade or one outside 0 to ``n_grades - 1`` are left out.
+    Rows that share an id count as one.  Rows with a null grade or one outside 0 to ``n_grades - 1`` are left out.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,12 +117,9 @@ def fit_grades(rated: DataFrame, fit_rows: int = FIT_ROWS, n_grades: int = GRADE
             hashed = pa.array([features(text) for text in utf8(batch.column(1))], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([batch.column(0), hashed], ["grade", "features"])
 
-    chosen = (
-        rated.where(F.col("grade").between(0, n_grades - 1))
-        .select(F.col("grade").cast("int"), F.col("text").cast("string"), F.xxhash64("doc_id").alias("at"), "doc_id")
-        .orderBy("at", "doc_id", "grade", "text")
-        .limit(fit_rows)
-        .select("grade", "text")
+    known = rated.where(F.col("grade").between(0, n_grades - 1))
+    chosen = hashed_sample(known, F.xxhash64("doc_id"), fit_rows).select(
+        F.col("grade").cast("int"), F.col("text").cast("string")
     )
     held = chosen.mapInArrow(run, "grade int, features array<long>").toArrow()
     rows = [row.values.to_numpy() for row in held.column("features")]

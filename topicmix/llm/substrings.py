@@ -18,11 +18,11 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicmix.llm.common import slices, utf8
+from topicmix.llm.common import hashed_sample, slices, utf8
 
 LENGTH = 50
 TOKEN = 8
-BUCKET_BYTES = 4_000_000  # of text per bucket: what one task sorts at once
+BUCKET_BYTES = 6_000_000  # of text per bucket: what one task sorts at once
 SHEET_BYTES = 8_000_000  # of text cut at once
 SAMPLE_DOCUMENTS = 1000  # read to place the splitters; they only balance the buckets
 
@@ -150,8 +150,8 @@ def _sheets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.
 
 def _splitters(docs: DataFrame, buckets: int, length: int) -> np.ndarray:
     """Token hashes that part a sample of the documents' pieces into buckets of like size."""
-    sample = docs.select(F.xxhash64("id", "mark").alias("at"), "text").orderBy("at").limit(SAMPLE_DOCUMENTS)
-    _, _, sizes, tokens, _ = cut_pieces([row.text.encode("utf-8", "replace") for row in sample.collect()], length)
+    sample = hashed_sample(docs, F.xxhash64("id", "mark"), SAMPLE_DOCUMENTS).select("text").collect()
+    _, _, sizes, tokens, _ = cut_pieces([row.text.encode("utf-8", "replace") for row in sample], length)
     order = np.argsort(tokens)
     share = np.cumsum(sizes[order] - length + 1)
     if not len(share):
@@ -160,6 +160,17 @@ def _splitters(docs: DataFrame, buckets: int, length: int) -> np.ndarray:
     return np.unique(tokens[order][cuts])
 
 
+def pack_numbers(numbers: np.ndarray) -> bytes:
+    """Compress whole numbers as differences, with their first bytes together, then their second, and so on."""
+    steps = np.diff(numbers.astype("<i8"), prepend=0)
+    return zstandard.ZstdCompressor(level=9).compress(np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 8).T).tobytes())
+
+
+def unpack_numbers(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8).reshape(8, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view("<i8").ravel())
+
+
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``id, mark, spans`` for ``docs(id, mark, text)``: spans packed as pairs of 64-bit numbers, start and end.
 
@@ -170,7 +181,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     splitters = _splitters(docs, 1 + total // BUCKET_BYTES, length)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pack = zstandard.ZstdCompressor(level=6).compress
+        pack = zstandard.ZstdCompressor(level=9).compress
         for ids, marks, texts in _sheets(batches):
             joined, first, sizes, tokens, number = cut_pieces(texts, length)
             begins = np.cumsum([0, *map(len, texts)])
@@ -182,28 +193,23 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 size, start = sizes[own], first[own]
                 into = np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
                 used, place = np.unique(number[own], return_inverse=True)
-                row = [
-                    at, ids[used].tobytes(), marks[used].tobytes(), pack(begins[used].astype(np.uint32).tobytes()),
-                    pack(np.diff(place, prepend=0).astype(np.uint32).tobytes()),
-                    pack(np.diff(start, prepend=0).astype(np.uint32).tobytes()),
-                    pack(size.astype(np.uint32).tobytes()), pack(joined[into].tobytes()),
-                ]
+                numbers = map(pack_numbers, (ids[used], begins[used], place, start, size))
+                row = [at, marks[used].tobytes(), *numbers, pack(joined[into].tobytes())]
                 types = [pa.int32()] + [pa.binary()] * 7
                 yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)], _PIECE)
 
     def sort(table: pa.Table) -> pa.Table:
         unpack = zstandard.ZstdDecompressor().decompress
         ids, marks, owner, within, sizes, texts, known = [], [], [], [], [], [], 0
-        for _, i, m, b, p, w, s, t in zip(*(column.to_pylist() for column in table.columns)):
-            begins, place, start, size = (np.frombuffer(unpack(x), np.uint32).astype(np.int64) for x in (b, p, w, s))
-            place = np.cumsum(place)
-            ids.append(np.frombuffer(i, np.int64))
-            marks.append(np.frombuffer(m, np.uint32))
+        for _, mark, *numbers, packed in zip(*(column.to_pylist() for column in table.columns)):
+            id_, begins, place, start, size = map(unpack_numbers, numbers)
+            ids.append(id_)
+            marks.append(np.frombuffer(mark, np.uint32))
             owner.append(place + known)
-            within.append(np.cumsum(start) - begins[place])
+            within.append(start - begins[place])
             sizes.append(size)
-            texts.append(unpack(t))
-            known += len(begins)
+            texts.append(unpack(packed))
+            known += len(id_)
         ids, marks, owner, within, sizes = map(np.concatenate, (ids, marks, owner, within, sizes))
         text = np.frombuffer(b"".join(texts), np.uint8)
         del texts
@@ -218,12 +224,12 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         return _spans(ids, marks, documents, start, length)
 
     pieces = docs.where("id is not null").select("id", "mark", "text").mapInArrow(
-        cut, "bucket int, ids binary, marks binary, begins binary, place binary, starts binary, sizes binary, text binary"
+        cut, "bucket int, marks binary, ids binary, begins binary, place binary, starts binary, sizes binary, text binary"
     )
     return pieces.groupBy("bucket").applyInArrow(sort, "id long, mark long, spans binary")
 
 
-_PIECE = ["bucket", "ids", "marks", "begins", "place", "starts", "sizes", "text"]
+_PIECE = ["bucket", "marks", "ids", "begins", "place", "starts", "sizes", "text"]
 
 
 def _spans(ids: np.ndarray, marks: np.ndarray, documents: np.ndarray, start: np.ndarray, length: int) -> pa.Table:
