@@ -22,7 +22,8 @@ from topicmix.llm.common import slices, utf8
 THRESHOLD = 0.7  # least share of an item's own score
 OVERLAP = 0.8  # least share of the word sequences of the question, and of the answer
 SEQUENCE_WORDS = 5
-BLOCK_ITEMS = 16
+BLOCK_ITEMS = 8
+PASSAGES_AT_ONCE = 256
 INDEX_ITEMS = 50_000  # items per index; a larger benchmark gets several, and a pass over the texts for each
 
 K1, B = 1.2, 0.75
@@ -71,43 +72,43 @@ class ItemIndex:
             score = rarity * count * (K1 + 1) / (count + norm[at])
             own[at] += score
             self.postings[word] = at, score
-        self.highest: dict[bytes, float] = {}
-        self.blocks: dict[bytes, dict[int, float]] = {}
+        # One row per word: its items with their shares, and the highest share in each block of items.
+        self.rows = {word: row for row, word in enumerate(self.postings)}
+        self.n_blocks = -(-len(held) // BLOCK_ITEMS)
+        items, tops = [], []
         for word, (at, score) in self.postings.items():
             share = score / own[at]
             self.postings[word] = at, share
-            self.highest[word] = float(share.max())
-            tops: dict[int, float] = defaultdict(float)
-            for block, value in zip((at // BLOCK_ITEMS).tolist(), share.tolist()):
-                tops[block] = max(tops[block], value)
-            self.blocks[word] = dict(tops)
+            block, first = np.unique(at // BLOCK_ITEMS, return_index=True)
+            items.append((at, share))
+            tops.append((block, np.maximum.reduceat(share, first)))
+        self.items, self.tops = _stack(items), _stack(tops)
 
-    def retrieve(self, passage: set[bytes]) -> list[tuple[int, float]]:
-        """Positions and scores of all items that reach the threshold for the words of a passage."""
-        shared = self.highest.keys() & passage
-        rest = sum(map(self.highest.__getitem__, shared))
+    def retrieve_all(self, passage: np.ndarray, row: np.ndarray) -> list[tuple[int, int, float]]:
+        """Passage, item position and score wherever an item reaches the threshold.
+
+        ``passage`` and ``row`` name each passage's distinct words.  Only items in blocks whose highest
+        shares add up to the threshold are scored.
+        """
         least = self.threshold - 1e-9
-        if rest < least:
+        of, block, top = _look_up(self.tops, row)
+        size = (int(passage.max(initial=-1)) + 1) * self.n_blocks
+        is_open = np.bincount(passage[of] * self.n_blocks + block, top, size) >= least
+        if not is_open.any():
             return []
-        # An item made up of the later words alone can't reach the threshold, so the first ones name its block.
-        terms = sorted(shared, key=self.highest.__getitem__, reverse=True)
-        blocks: set[int] = set()
-        for word in terms:
-            if rest < least:
-                break
-            blocks.update(self.blocks[word])
-            rest -= self.highest[word]
-        tops = [self.blocks[word] for word in terms]
-        open_blocks = {block for block in blocks if sum(top.get(block, 0.0) for top in tops) >= least}
-        if not open_blocks:
-            return []
-        scores: dict[int, float] = defaultdict(float)
-        for word in terms:
-            if open_blocks & self.blocks[word].keys():
-                for at, score in zip(*(x.tolist() for x in self.postings[word])):
-                    if at // BLOCK_ITEMS in open_blocks:
-                        scores[at] += score
-        return [(at, score) for at, score in scores.items() if score >= least]
+        hopeful = is_open.reshape(-1, self.n_blocks).any(axis=1)[passage]
+        passage, row = passage[hopeful], row[hopeful]
+        of, item, share = _look_up(self.items, row)
+        scored = is_open[passage[of] * self.n_blocks + item // BLOCK_ITEMS]
+        pairs, place = np.unique(passage[of][scored] * len(self.ids) + item[scored], return_inverse=True)
+        score = np.bincount(place, share[scored])
+        found = np.nonzero(score >= least)[0]
+        return [(*divmod(int(pairs[i]), len(self.ids)), float(score[i])) for i in found]
+
+    def retrieve(self, passage: set[bytes]) -> list[tuple[int, float]]:
+        """Positions and scores of all items that reach the threshold for the words of one passage."""
+        row = np.array([self.rows[word] for word in self.rows.keys() & passage], np.int64)
+        return [(at, score) for _, at, score in self.retrieve_all(np.zeros(len(row), np.int64), row)]
 
     def matches(self, text: bytes) -> dict[int, tuple[float, float, float]]:
         """Confirmed items of a text, with score and the overlaps of question and answer.
@@ -115,17 +116,43 @@ class ItemIndex:
         Passages are twice as long as the longest item and start every item length, so each item that the
         text holds lies within one of them.
         """
-        words, found = words_of(text), {}
-        for start in range(0, max(1, len(words) - self.longest), self.longest):
-            passage = words[start : start + 2 * self.longest]
-            for at, score in self.retrieve(set(passage)):
-                written = b" " + b" ".join(passage) + b" "
-                question, answer = (sum(run in written for run in part) / len(part) for part in self.parts[at])
+        words, found, step = words_of(text), {}, self.longest
+        row = np.array([self.rows.get(word, -1) for word in words], np.int64)
+        for start in range(0, max(1, len(words) - step), step * PASSAGES_AT_ONCE):
+            part = row[start : start + step * (PASSAGES_AT_ONCE + 1)]
+            at = np.nonzero(part >= 0)[0]
+            # Each word lies in the passage that starts in its own stretch and in the one before.
+            passage = np.concatenate([at // step, at // step - 1])
+            pairs = np.unique((passage * len(self.rows) + np.tile(part[at], 2))[(passage >= 0) & (passage < PASSAGES_AT_ONCE)])
+            if not len(pairs):
+                continue
+            for number, item, score in self.retrieve_all(*np.divmod(pairs, len(self.rows))):
+                begin = start + number * step
+                written = b" " + b" ".join(words[begin : begin + 2 * step]) + b" "
+                question, answer = (sum(run in written for run in part) / len(part) for part in self.parts[item])
                 if question >= OVERLAP and answer >= OVERLAP:
-                    found[self.ids[at]] = max(found.get(self.ids[at], (0.0, 0.0, 0.0)), (score, question, answer))
+                    known = found.get(self.ids[item], (0.0, 0.0, 0.0))
+                    found[self.ids[item]] = max(known, (score, question, answer))
         return found
 
 
+def _stack(rows: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows of numbers and values end to end, and where each row starts."""
+    starts = np.cumsum([0, *(len(numbers) for numbers, _ in rows)])
+    if not rows:
+        return starts, np.zeros(0, np.int64), np.zeros(0)
+    return starts, *map(np.concatenate, zip(*rows))
+
+
+def _look_up(stacked: tuple[np.ndarray, np.ndarray, np.ndarray], row: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All entries of the rows asked for: which of ``row`` each belongs to, its number and its value."""
+    starts, numbers, values = stacked
+    size = starts[row + 1] - starts[row]
+    of = np.repeat(np.arange(len(row)), size)
+    at = np.arange(len(of)) + np.repeat(starts[row] - np.cumsum(size) + size, size)
+    return of, numbers[at], values[at]
+
+
 def find_benchmark_items(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``doc_id, item_id, score, question_overlap, answer_overlap`` for every item that a document holds.
 
