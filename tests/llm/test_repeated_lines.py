@@ -32,7 +32,16 @@ def test_passage_stays_in_first_document(spark):
 def test_colliding_hashes_remove_nothing(spark, monkeypatch):
     monkeypatch.setattr(lines, "_keys", lambda docs, with_text: spark.createDataFrame(
         [(1, b"k", b"one"), (2, b"k", b"two"), (1, b"m", b"same"), (3, b"m", b"same")], "doc_id long, key binary, chunk binary"))
-    assert [tuple(r) for r in lines.repeated_chunks(None).collect()] == [(b"m", 1)]
+    assert [tuple(r) for r in lines.repeated_chunks(None).collect()] == [(b"m", 1, 2)]
+
+
+def test_common_chunks_are_looked_up_in_shares(spark):
+    places = [(i, b"common") for i in range(3, 90)] + [(4, b"rare"), (7, b"rare"), (8, b"single")]
+    repeated = [(b"common", 3, 87), (b"rare", 4, 2)]
+    args = spark.createDataFrame(places, "doc_id long, key binary"), spark.createDataFrame(repeated, "key binary, first_doc long, n long")
+    expected = sorted([(i, b"common") for i in range(4, 90)] + [(7, b"rare")])
+    for common_share in (1, 7, 10_000):
+        assert sorted((r.doc_id, bytes(r.key)) for r in lines.later_places(*args, common_share).collect()) == expected
 
 
 def test_odd_rows(spark):

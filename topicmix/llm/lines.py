@@ -13,12 +13,16 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicmix.llm.common import slices, utf8
+from topicmix.llm.common import settle, slices, utf8
 
 WINDOW = 2  # lines that decide about a cut after the last of them
 CUT_EVERY = 3  # one line in so many is followed by a cut
 LEAST_LINES = 2
 
+# A chunk with more than one in so many of all places is looked up by several tasks.  So many chunks at most
+# are that common, and only they are broadcast.
+COMMON_SHARE = 10_000
+
 _MASK = (1 << 64) - 1
 _FACTOR = 0x9E3779B97F4A7C15  # odd, so that multiplying loses no bits
 
@@ -71,7 +75,7 @@ def _keys(docs: DataFrame, with_text: bool) -> DataFrame:
 
 
 def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """``key, first_doc`` of every chunk that stands in several documents.
+    """``key, first_doc, n`` of every chunk that stands in several documents, ``n`` of them.
 
     Chunks are grouped by their bytes as well as their hash, so a hash that stands for different chunks
     shows, and is left out.  Copies are merged before the shuffle.
@@ -83,10 +87,25 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
         .groupBy("key")
         .agg(F.min("first_doc").alias("first_doc"), F.sum("n").alias("n"), F.count("*").alias("texts"))
         .where("n > 1 and texts = 1")
-        .select("key", "first_doc")
+        .select("key", "first_doc", "n")
     )
 
 
+def later_places(places: DataFrame, repeated: DataFrame, common_share: int = COMMON_SHARE) -> DataFrame:
+    """The rows of ``places(doc_id, key)`` whose chunk stands in an earlier document.
+
+    The places of a very common chunk are dealt to several tasks by document, each with a copy of the
+    chunk's row in ``repeated(key, first_doc, n)``.
+    """
+    total = repeated.agg(F.sum("n")).first()[0] or 0
+    shares = repeated.withColumn("shares", F.ceil(F.col("n") * common_share / F.lit(max(1, total))).cast("int"))
+    common = shares.where("shares > 1").select("key", "shares")
+    share = F.pmod(F.xxhash64("doc_id"), F.coalesce("shares", F.lit(1))).cast("int")
+    dealt = places.join(F.broadcast(common), "key", "left").select("doc_id", "key", share.alias("share"))
+    copies = shares.select("key", "first_doc", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"))
+    return dealt.join(copies, ["key", "share"]).where("doc_id > first_doc").select("doc_id", "key")
+
+
 def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     """All rows and columns of ``docs`` with repeated chunks taken out of ``text``.
 
@@ -95,8 +114,8 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     is overwritten.  Null texts stay null.  Rows without an id lose only what they repeat themselves, and
     don't count as places.  Rows that share an id count as one document.
     """
-    repeated = repeated_chunks(docs)
-    places = _keys(docs, with_text=False).join(repeated, "key").where("doc_id > first_doc")
+    repeated = settle(repeated_chunks(docs), "repeated-chunks")
+    places = later_places(_keys(docs, with_text=False), repeated)
     going = places.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("key").alias("_going"))
 
     @F.pandas_udf("struct<text:string,removed_lines:long>")
