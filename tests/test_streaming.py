@@ -1,8 +1,15 @@
 import os
 
 import pyarrow.parquet as pq
+import pytest
+
+from topicmix.plans.inputs import saved_mixture
+from topicmix.plans.prediction import predict_hard_job, word_posteriors
+from topicmix.plans.stories import tag_stories_job
 from topicmix.sources.stories import STORY_COLUMNS, ingest_stories, story_quarantine
-from topicmix.streaming.stories import clean_table, run_ingest, story_stream
+from topicmix.streaming.changelog import current, write_batch
+from topicmix.streaming.stories import clean_table, current_tags, run_ingest, run_tagging, run_topic_counts, story_stream
+from topicmix.streaming.vectors import line_stream, rejected_lines, run_scoring, scored_lines
 
 
 def test_stream_ingest_equals_batch_across_batches_repeats_and_restart(spark, small_tables, scratch):
@@ -27,3 +34,46 @@ def test_stream_ingest_equals_batch_across_batches_repeats_and_restart(spark, sm
     got_bad = {(r["story_id"], r["reason"]) for r in quarantine.collect()}
     want_bad = {(r["story_id"], r["reason"]) for r in story_quarantine(stories).collect()}
     assert got_bad == want_bad and quarantine.count() == len(want_bad)
+
+
+@pytest.fixture(scope="module")
+def folder_tables(spark, small_tables, tmp_path_factory):
+    """The tables with stories and word vectors as folders of part files."""
+    folder = str(tmp_path_factory.mktemp("tables"))
+    for name in os.listdir(small_tables):
+        os.symlink(os.path.join(small_tables, name), os.path.join(folder, name))
+    for name in ("stories", "vector_lines"):
+        os.unlink(os.path.join(folder, f"{name}.parquet"))
+        spark.read.parquet(os.path.join(small_tables, f"{name}.parquet")).repartition(3).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    return folder
+
+
+def test_streamed_tags_equal_batch_tags(spark, folder_tables, scratch):
+    for files in (1, 1000):
+        stream = story_stream(spark, folder_tables, files)
+        run_tagging(stream, word_posteriors(spark, folder_tables), os.path.join(scratch, str(files)))
+        got = current_tags(spark, os.path.join(scratch, str(files)))
+        want = tag_stories_job(spark, folder_tables)
+        key = lambda df: sorted((r["url"], r["story_id"], r["rank"], r["topic"], round(r["score"], 9)) for r in df.collect())
+        assert key(got) == key(want)
+
+
+def test_streamed_word_scores_survive_a_replayed_batch(spark, folder_tables, scratch):
+    mix = saved_mixture(spark, folder_tables, "w2v100_k8", 0)
+    run_scoring(line_stream(spark, folder_tables), mix, scratch)
+    scores = os.path.join(scratch, "scores")
+    want = scored_lines(spark, scratch).count()
+    write_batch(spark.read.parquet(scores).drop("batch_id"), scores, 0)
+    assert scored_lines(spark, scratch).count() == want == predict_hard_job(spark, folder_tables).count()
+    lines = spark.read.parquet(os.path.join(folder_tables, "vector_lines.parquet"))
+    assert want + rejected_lines(spark, scratch).count() == lines.count()
+
+
+def test_streamed_topic_counts_resume_where_they_stopped(spark, folder_tables, scratch):
+    words = word_posteriors(spark, folder_tables)
+    total = lambda: current(spark, os.path.join(scratch, "count_log"), ["hour", "topic"], ["hour", "topic", "versions"]).agg({"versions": "sum"}).first()[0]
+    run_topic_counts(story_stream(spark, folder_tables, 2), words, scratch)
+    before = total()
+    run_topic_counts(story_stream(spark, folder_tables, 2), words, scratch)
+    stories = spark.read.parquet(os.path.join(folder_tables, "stories.parquet"))
+    assert total() == before and 0 < before <= stories.select("story_id").distinct().count()

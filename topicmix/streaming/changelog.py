@@ -1,9 +1,8 @@
 """A keyed table kept current from a stream, as an append-only change log.
 
-Each micro-batch writes the rows of the keys it changed into its own folder ``batch_id=<n>``,
-overwriting that folder if the batch is replayed after a restart, so every write is idempotent.
-The current table is, per key, the row of the highest batch that touched it; ``compact`` folds the
-log into a plain table whenever the log grows long.
+Each micro-batch adds the rows of the keys it changed to its own folder ``batch_id=<n>``.  A batch
+replayed after a restart adds the same rows again; nothing that was written before is removed.  The
+current table is, per key, a row of the highest batch that touched it, so repeated rows don't matter.
 """
 
 from __future__ import annotations
@@ -15,9 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Most new files that one micro-batch takes.
+FILES_PER_BATCH = 1000
+
+
+def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """A table as a file stream: one file, several files ``name*.parquet``, or a folder of part files."""
+    path = os.path.join(tables_dir, f"{name}*.parquet")
+    schema = spark.read.parquet(path).schema
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+
+
 def write_batch(rows: DataFrame, log_dir: str, batch_id: int) -> None:
-    """Record one micro-batch's changed rows (replaying the same batch rewrites the same folder)."""
-    rows.write.mode("overwrite").parquet(os.path.join(log_dir, f"batch_id={batch_id}"))
+    """Record one micro-batch's changed rows; readers drop what a replayed batch repeats."""
+    rows.write.mode("append").parquet(os.path.join(log_dir, f"batch_id={batch_id}"))
 
 
 def current(spark: SparkSession, log_dir: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -26,9 +36,3 @@ def current(spark: SparkSession, log_dir: str, keys: Sequence[str], columns: Seq
     latest = F.max_by(F.struct(*[F.col(c) for c in columns if c not in keys]), F.col("batch_id"))
     per_key = log.groupBy(*keys).agg(latest.alias("_v"))
     return per_key.select(*[F.col(c) if c in keys else F.col(f"_v.{c}").alias(c) for c in columns])
-
-
-def compact(spark: SparkSession, log_dir: str, keys: Sequence[str], columns: Sequence[str], out_dir: str) -> DataFrame:
-    """Write the current table once, so readers need not resolve the log."""
-    current(spark, log_dir, keys, columns).write.mode("error").parquet(out_dir)
-    return spark.read.parquet(out_dir)

@@ -7,7 +7,7 @@ delivered twice.  State lives in Spark's checkpointed state store:
 * a keyed aggregation per url keeps the newest good version (latest ``fetched_at``, ties to the
   larger story_id) and the number of distinct good versions, so an older version arriving later
   never replaces a newer one;
-* sinks are change logs written with ``foreachBatch`` (see ``changelog``), idempotent on replay.
+* sinks are change logs written with ``foreachBatch`` (see ``changelog``), safe to replay.
 
 A job started again with the same checkpoint resumes where it stopped.
 """
@@ -30,15 +30,9 @@ from topicmix.streaming import changelog
 CLEAN_COLUMNS = STORY_COLUMNS + ["versions"]
 
 
-def story_stream(spark: SparkSession, tables_dir: str, files_per_batch: int = 1) -> DataFrame:
+def story_stream(spark: SparkSession, tables_dir: str, files_per_batch: int = changelog.FILES_PER_BATCH) -> DataFrame:
     """The stories table read as a file stream (new files are picked up as they land)."""
-    schema = spark.read.option("pathGlobFilter", "stories*.parquet").parquet(tables_dir).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", "stories*.parquet")
-        .parquet(tables_dir)
-    )
+    return changelog.table_stream(spark, tables_dir, "stories", files_per_batch)
 
 
 def good_versions(stream: DataFrame) -> DataFrame:

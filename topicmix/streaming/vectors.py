@@ -1,7 +1,7 @@
 """Structured Streaming over word-vector export lines: score new lines with a fixed model.
 
 Valid lines get their densest component and density; malformed lines go to a quarantine with their
-reason.  Both sinks are written per micro-batch into ``batch_id=<n>`` folders (rewritten on replay),
+reason.  Both sinks are change logs; their readers drop what a batch replayed after a restart repeats,
 so a restart from the checkpoint neither loses nor doubles rows.
 """
 
@@ -20,14 +20,10 @@ from topicmix.sources.lines import judged_lines
 from topicmix.streaming import changelog
 
 
-def line_stream(spark: SparkSession, tables_dir: str, name: str = "vector_lines", files_per_batch: int = 1) -> DataFrame:
-    schema = spark.read.option("pathGlobFilter", f"{name}*.parquet").parquet(tables_dir).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .parquet(tables_dir)
-    )
+def line_stream(
+    spark: SparkSession, tables_dir: str, name: str = "vector_lines", files_per_batch: int = changelog.FILES_PER_BATCH
+) -> DataFrame:
+    return changelog.table_stream(spark, tables_dir, name, files_per_batch)
 
 
 def run_scoring(stream: DataFrame, mix: Mixture, out_dir: str) -> None:
@@ -60,6 +56,11 @@ def scored_lines(spark: SparkSession, out_dir: str) -> DataFrame:
     return rows.drop("batch_id").dropDuplicates(["source", "line_no"])
 
 
+def rejected_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    rows = spark.read.parquet(os.path.join(out_dir, "quarantine"))
+    return rows.drop("batch_id").dropDuplicates(["source", "line_no"])
+
+
 def stream_score_words_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Densest of the 8 saved components for every valid word-vector line, scored as files arrive."""
     out_dir = out_dir or job_folder(spark, "stream_score_words")
