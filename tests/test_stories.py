@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from topicmix.functions.text import tokens
 from topicmix.operators.bags import bag_average
-from topicmix.plans.stories import ranked_topics, tags, topic_mix
+from topicmix.plans.stories import ranked_topics, tag_changes, tags, topic_drift, topic_mix
 from topicmix.sources.stories import STORY_COLUMNS, ingest_stories, story_quarantine
 
 T0 = dt.datetime(2026, 3, 1, 12, 0, 0)
@@ -88,3 +88,26 @@ def test_tags_rank_by_score_then_topic(spark):
     assert topic_mix(scores).count() == 5
     lead = scores.select(ranked_topics(F.col("scores"), 1)[0]["topic"].alias("t")).first()["t"]
     assert lead == 1
+
+
+def test_drift_compares_with_the_week_before(spark):
+    day = lambda month, d: dt.datetime(2026, month, d, 12)
+    rows = [
+        ("www.A.example", day(3, 2), 1, [1.0, 0.0]),
+        ("a.example", day(3, 8), 1, [0.5, 0.5]),
+        ("a.example", day(3, 9), 1, [0.25, 0.75]),
+        ("a.example", day(3, 23), 1, [1.0, 0.0]),
+        ("a.example", None, 1, [0.0, 1.0]),
+        ("b.example", day(3, 9), 0, None),
+    ]
+    scores = spark.createDataFrame(rows, "site string, published_at timestamp, known long, scores array<double>")
+    got = sorted(tuple(r) for r in topic_drift(scores).collect())
+    week = lambda d: dt.date(2026, 3, d)
+    assert got == [("a.example", week(2), 2, None), ("a.example", week(9), 1, 0.5), ("a.example", week(23), 1, None)]
+
+
+def test_tag_changes_list_moved_topics_only(spark):
+    rows = [(1, 2, [0.4, 0.3, 0.2, 0.1], [0.4, 0.1, 0.2, 0.3]), (2, 1, [1.0, 0.0, 0.0, 0.0], [0.9, 0.1, 0.0, 0.0]), (3, 0, None, None)]
+    scores = spark.createDataFrame(rows, "story_id long, known long, old_scores array<double>, new_scores array<double>")
+    got = sorted(tuple(r) for r in tag_changes(scores).collect())
+    assert got == [(1, 1, 2, None, None), (1, 3, None, 2, 0.3)]

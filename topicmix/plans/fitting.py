@@ -363,7 +363,7 @@ def frame_to_mixture(frame: DataFrame) -> Mixture:
 
 def kmeans_centres(points: DataFrame, k: int, seed: int = 12345, max_iter: int = 300) -> np.ndarray:
     """A local optimum of k-means (squared Euclidean): MLlib's k-means|| and Lloyd iterations run to
-    a fixed point, then the centres are re-derived as exact cluster means by one grouped pass."""
+    a fixed point; then exact cluster means are taken until they no longer move the centres."""
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
@@ -371,14 +371,13 @@ def kmeans_centres(points: DataFrame, k: int, seed: int = 12345, max_iter: int =
     try:
         model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, initMode="k-means||").fit(feats)
         centres = np.array([c for c in model.clusterCenters()], dtype=np.float64)
-        for _ in range(5):
+        while True:
             means, counts = _cluster_means(points, centres)
             if counts.min() == 0:
                 raise ValueError("k-means left a cluster empty")
             if np.allclose(means, centres, rtol=1e-9, atol=1e-12):
-                break
+                return means
             centres = means
-        return means
     finally:
         feats.unpersist()
 

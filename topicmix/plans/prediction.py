@@ -58,8 +58,8 @@ def predict_hard(points: DataFrame, mix: Mixture, mode: str = "density", keep=KE
     return s.select(*keep, topic.alias("topic"), F.element_at("posterior", topic + 1).alias("prob"))
 
 
-def _proj(spark, tables_dir):
-    return inputs.projection_points(spark, tables_dir), inputs.saved_mixture(spark, tables_dir, "proj2d_k41", 5)
+def _proj(spark, tables_dir, iteration=5):
+    return inputs.projection_points(spark, tables_dir), inputs.saved_mixture(spark, tables_dir, "proj2d_k41", iteration)
 
 
 def _vec(spark, tables_dir):
@@ -108,6 +108,12 @@ def predict_hard_posterior_job(spark: SparkSession, tables_dir: str) -> DataFram
     return predict_hard(pts, mix, "posterior")
 
 
+def predict_hard_vectors_posterior_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most probable of the 8 components for every word vector, counting the weights."""
+    pts, mix = _vec(spark, tables_dir)
+    return predict_hard(pts, mix, "posterior")
+
+
 def responsibilities_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """E-step shares with the project's floor for every 2-D point and component."""
     pts, mix = _proj(spark, tables_dir)
@@ -221,9 +227,9 @@ def topic_top_words_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topic_top_words(predict_hard(pts, mix, "density"))
 
 
-def word_posteriors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``word, probs``: each distinct word's posterior (first line per word) under snapshot 5."""
-    pts, mix = _proj(spark, tables_dir)
+def word_posteriors(spark: SparkSession, tables_dir: str, iteration: int = 5) -> DataFrame:
+    """``word, probs``: each distinct word's posterior (first line per word) under a saved snapshot."""
+    pts, mix = _proj(spark, tables_dir, iteration)
     words = inputs.first_line_per_word(pts)
     return scored(words, mix, ["word"], ("posterior",)).select("word", F.col("posterior").alias("probs"))
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topicmix.config import job_folder
@@ -97,16 +97,22 @@ def scored_stories(spark: SparkSession, tables_dir: str) -> DataFrame:
     return story_scores(clean_stories(spark, tables_dir), word_posteriors(spark, tables_dir))
 
 
+def known_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per clean story its attributes, ``tokens`` and ``known``: how many have a word point."""
+    words = inputs.projection_points(spark, tables_dir).select("word").distinct()
+    return story_scores(clean_stories(spark, tables_dir), words.withColumn("probs", F.array(F.lit(1.0)))).drop("scores")
+
+
 def vocabulary_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per clean story: its tokens, how many the topic model knows, and the share."""
-    cov = scored_stories(spark, tables_dir)
+    cov = known_words(spark, tables_dir)
     share = F.when(F.col("tokens") > 0, F.col("known") / F.col("tokens"))
     return cov.select("story_id", "tokens", "known", share.alias("share"))
 
 
 def untagged_stories_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean stories none of whose tokens has a word point."""
-    cov = scored_stories(spark, tables_dir)
+    cov = known_words(spark, tables_dir)
     return cov.where(F.col("known") == 0).select("story_id", "url", "tokens")
 
 
@@ -156,6 +162,71 @@ def topic_mix_by_site_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per.join(sites, "site", "left").select("site", "outlet", "topic", "stories", "mean_score")
 
 
+def topic_drift(scores: DataFrame) -> DataFrame:
+    """``site, week, stories, drift``: half the absolute change of a host's mean mixture since the week before.
+
+    Reads ``scores(site, published_at, known, scores)``.  Drift is null without a scored story seven days
+    earlier.  Stories that have no date or no known word are left out.
+    """
+    day = utc_day(F.col("published_at"))
+    dated = scores.where("known > 0 and published_at is not null").select(
+        host_of(F.col("site")).alias("site"), F.date_sub(day, F.weekday(day)).alias("week"), F.posexplode("scores").alias("topic", "score")
+    )
+    means = dated.groupBy("site", "week", "topic").agg(F.count(F.lit(1)).alias("stories"), F.avg("score").alias("m"))
+    mixes = means.groupBy("site", "week").agg(
+        F.max("stories").alias("stories"),
+        F.transform(F.sort_array(F.collect_list(F.struct("topic", "m"))), lambda e: e["m"]).alias("mix"),
+    )
+    weeks = Window.partitionBy("site").orderBy("week")
+    before = F.when(F.lag("week").over(weeks) == F.date_sub("week", 7), F.lag("mix").over(weeks))
+    moved = F.aggregate(F.zip_with("mix", "before", lambda a, b: F.abs(a - b)), F.lit(0.0), lambda total, x: total + x)
+    return mixes.withColumn("before", before).select("site", "week", "stories", (moved / 2).alias("drift"))
+
+
+def site_topic_drift_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each news site's topic mixture moved from one publication week to the next."""
+    return topic_drift(scored_stories(spark, tables_dir))
+
+
+def tag_changes(scores: DataFrame, n: int = 3) -> DataFrame:
+    """Topics whose rank among a story's ``n`` tags differs between ``old_scores`` and ``new_scores``.
+
+    ``story_id, topic, old_rank, new_rank, new_score``; ranks are null where the topic isn't a tag.  Both
+    lists stand in the story's row, so nothing is joined.
+    """
+    old, new = (ranked_topics(F.col(name), n) for name in ("old_scores", "new_scores"))
+    ranked = scores.where("known > 0").select("story_id", old.alias("old"), new.alias("new"))
+    topics = ranked.select("story_id", "new", F.col("old.topic").alias("o"), F.col("new.topic").alias("n"))
+    rank = lambda held: F.nullif(F.array_position(held, F.col("topic")), F.lit(0)).cast("int")
+    listed = topics.withColumn("topic", F.explode(F.array_union("o", "n"))).select(
+        "story_id", "topic", "new", rank("o").alias("old_rank"), rank("n").alias("new_rank")
+    )
+    return listed.where(~F.col("old_rank").eqNullSafe(F.col("new_rank"))).select(
+        "story_id", F.col("topic").cast("int").alias("topic"), "old_rank", "new_rank", F.get("new", F.col("new_rank") - 1)["score"].alias("new_score")
+    )
+
+
+def retag_stories_job(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, old_iteration: int = 1, new_iteration: int = 5
+) -> DataFrame:
+    """Tags that appear, disappear or change rank between two snapshots; the new tags are written as a table.
+
+    Both models score the stories in one pass, over each word's two posteriors end to end.
+    """
+    old = word_posteriors(spark, tables_dir, old_iteration).withColumnRenamed("probs", "old")
+    new = word_posteriors(spark, tables_dir, new_iteration).withColumnRenamed("probs", "new")
+    both = old.join(new, "word").select("word", F.concat("old", "new").alias("probs"))
+    half = (F.size("scores") / 2).cast("int")
+    scored = story_scores(clean_stories(spark, tables_dir), both).select(
+        "story_id", "url", "known", F.slice("scores", F.lit(1), half).alias("old_scores"), F.slice("scores", half + 1, half).alias("new_scores")
+    )
+    base = out_dir or job_folder(spark, "retag_stories")
+    scored.write.mode("error").parquet(os.path.join(base, "scores"))
+    scored = spark.read.parquet(os.path.join(base, "scores"))
+    tags(scored.withColumnRenamed("new_scores", "scores")).write.mode("error").parquet(os.path.join(base, "tags"))
+    return tag_changes(scored)
+
+
 def topic_trend_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per publication day (UTC) and topic: stories, mean score, and stories leading with the topic."""
     scores = scored_stories(spark, tables_dir).where(F.col("published_at").isNotNull())
