@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from topicmix.config import PROJECT_FLOOR
+from topicmix.operators import em
 from topicmix.operators.em import collect_stats, m_step
 from topicmix.operators.gaussian import Mixture
 from topicmix.operators.scoring import mixture_measures
@@ -109,3 +110,12 @@ def test_fit_stops_on_tolerance_and_never_on_first_iteration(spark):
     assert fit.iterations == 2
     assert [c for _, _, c in fit.trace] == [False, True]
     assert [i for i, _ in fit.snapshots] == [0, 1, 2]
+
+
+def test_many_partitions_are_folded_in_fewer_tasks(spark, monkeypatch):
+    monkeypatch.setattr(em, "MOST_TASKS", 2)
+    points = spark.createDataFrame([([float(i), 1.0],) for i in range(40)], "vector array<double>").repartition(10)
+    partial = em.partial_stats(points, [((), Mixture.spherical([[0.0, 0.0]], 1.0))], 0.0, center=False)
+    assert partial.where("component = -1").count() == 2
+    merged = {(r.component, r.idx): r.value for r in em.merge_partials(partial).collect()}
+    assert merged[-1, 0] == 40 and merged[0, 2] == sum(range(40)) and merged[0, 3] == 40

@@ -30,6 +30,10 @@ from topicmix.operators.scoring import _SQL_TYPES, broadcast_models, constant_co
 
 KINDS = ("full", "diag", "tied")
 
+# Most tasks that one pass over the points is folded in.  Each sends k·(d²+d+2) numbers to the merge, which
+# so stays the same size however many partitions the points have.
+MOST_TASKS = 10_000
+
 
 @dataclass
 class Stats:
@@ -137,7 +141,7 @@ def partial_stats(
             cols += [pa.array(comp), pa.array(idx), pa.array(val, type=pa.float64())]
             yield pa.RecordBatch.from_arrays(cols, names=names)
 
-    return points.select(vector_col).mapInArrow(kernel, schema)
+    return points.select(vector_col).coalesce(MOST_TASKS).mapInArrow(kernel, schema)
 
 
 def merge_partials(*partials: DataFrame, tags: Sequence[str] = ()) -> DataFrame:
