@@ -29,6 +29,25 @@ def test_passage_stays_in_first_document(spark):
         assert count >= 20 and text.count("\n") + count == rows[0][1].count("\n")
 
 
+def test_short_passages_go_whole(spark):
+    long_line = " ".join(f"word{i}" for i in range(lines.LONG_LINE_WORDS))
+    shared = {n: [f"shared {n} line {i}" for i in range(n)] for n in (2, 3, 4, 5)} | {1: [long_line], 6: ["a para", "", "graph"]}
+    rows, want = [], {}
+    for n, passage in shared.items():
+        for copy in range(8):
+            doc_id = 10 * n + copy
+            before = [f"own {doc_id} before {i}" for i in range(copy % 4)]
+            after = [f"own {doc_id} after {i}" for i in range(1 + copy // 2)]
+            rows.append((doc_id, "\n".join(before + passage + after), None))
+            want[doc_id, "\n".join(before + passage * (copy == 0) + after)] = len(passage) * (copy > 0)
+    assert removed(spark, rows) == want
+
+
+def test_first_place_of_every_line_stays(spark):
+    rows = [(1, "x\nb", None), (2, "x\nb\nc", None), (3, "b\nc\nd", None), (4, "e\ne\ne\ne\nf", None), (5, "b", None)]
+    assert removed(spark, rows) == {(1, "x\nb"): 0, (2, "c"): 2, (3, "d"): 2, (4, "e\ne\nf"): 2, (5, "b"): 0}
+
+
 def test_colliding_hashes_remove_nothing(spark, monkeypatch):
     monkeypatch.setattr(lines, "_keys", lambda docs, with_text: spark.createDataFrame(
         [(1, b"k", b"one"), (2, b"k", b"two"), (1, b"m", b"same"), (3, b"m", b"same")], "doc_id long, key binary, chunk binary"))

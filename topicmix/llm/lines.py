@@ -1,7 +1,7 @@
 """Remove passages of several lines that stand in more than one document.
 
-Documents are cut into chunks of lines where a rolling hash over the last lines' hashes says so.  The cuts
-depend on the lines around them alone, so a shared passage is cut alike wherever it stands.
+The shortest passages are two neighbouring lines, or one long line.  Every one of them is looked up, so a
+shared run of lines is found from end to end, whatever stands around it.  Blank lines don't part neighbours.
 """
 
 from __future__ import annotations
@@ -15,59 +15,56 @@ from pyspark.sql import functions as F
 
 from topicmix.llm.common import settle, slices, utf8
 
-WINDOW = 2  # lines that decide about a cut after the last of them
-CUT_EVERY = 3  # one line in so many is followed by a cut
-LEAST_LINES = 2
+LONG_LINE_WORDS = 50  # a line of so many words is a passage by itself
+KEY_BYTES = 16  # per line
 
-# A chunk with more than one in so many of all places is looked up by several tasks.  So many chunks at most
-# are that common, and only they are broadcast.
+# A passage with more than one in so many of all places is looked up by several tasks.  So many passages at
+# most are that common, and only they are broadcast.
 COMMON_SHARE = 10_000
 
-_MASK = (1 << 64) - 1
-_FACTOR = 0x9E3779B97F4A7C15  # odd, so that multiplying loses no bits
 
-
-def cut_lines(text: bytes, window: int = WINDOW, cut_every: int = CUT_EVERY) -> list[bytes]:
-    """The chunks of ``text``, each with its line breaks; joined they give the text back.
-
-    Chunks have at least ``LEAST_LINES`` lines, except the last one.
-    """
+def cut_lines(text: bytes) -> list[bytes]:
+    """The lines of ``text``, each with its line break; joined they give the text back."""
     lines = [line + b"\n" for line in text.split(b"\n")]
     lines[-1] = lines[-1][:-1]
-    power = pow(_FACTOR, window, 1 << 64)
-    chunks, start, rolling, hashes = [], 0, 0, []
-    for at, line in enumerate(lines):
-        hashes.append(xxhash.xxh64_intdigest(line.rstrip(b"\n")))
-        rolling = (rolling * _FACTOR + hashes[at]) & _MASK
-        if at >= window:
-            rolling = (rolling - hashes[at - window] * power) & _MASK
-        if at + 1 - start >= LEAST_LINES and (rolling >> 32) % cut_every == 0:
-            chunks.append(b"".join(lines[start : at + 1]))
-            start = at + 1
-    return chunks + [b"".join(lines[start:])] if start < len(lines) else chunks
+    return lines if lines[-1] or len(lines) == 1 else lines[:-1]
+
 
+def chunk_key(line: bytes) -> bytes | None:
+    """A 128-bit hash of the line without its break; none if it is blank."""
+    return xxhash.xxh3_128_digest(line.rstrip(b"\n")) if line.strip() else None
 
-def chunk_key(chunk: bytes) -> bytes | None:
-    """A 128-bit hash of the chunk's lines; none if fewer than ``LEAST_LINES`` of them hold text."""
-    body = chunk.rstrip(b"\n")
-    if body.count(b"\n") + 1 < LEAST_LINES or sum(1 for line in body.split(b"\n") if line.strip()) < LEAST_LINES:
-        return None
-    return xxhash.xxh3_128_digest(body)
+
+def passages(lines: list[bytes]) -> Iterator[tuple[int, int, bytes]]:
+    """First line, last line and key of every shortest passage; the key joins those of its lines."""
+    before, key_before = 0, None
+    for at, line in enumerate(lines):
+        key = chunk_key(line)
+        if key is None:
+            continue
+        if key_before is not None:
+            yield before, at, key_before + key
+        if len(line.split()) >= LONG_LINE_WORDS:
+            yield at, at, key
+        before, key_before = at, key
 
 
 def _keys(docs: DataFrame, with_text: bool) -> DataFrame:
-    """One row per document and distinct chunk: ``doc_id, key`` and, if asked for, the chunk itself."""
+    """``doc_id, key`` of every document's distinct passages; or with text, ``doc_id, key, chunk`` of its lines."""
     names = ["doc_id", "key", "chunk"][: 2 + with_text]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1))):
-                found = {key: chunk for chunk in cut_lines(text) if (key := chunk_key(chunk))}
-                rows += [(doc_id, key, chunk.rstrip(b"\n")) for key, chunk in found.items()]
-            columns = list(zip(*rows)) or [(), (), ()]
+                lines = cut_lines(text)
+                if with_text:
+                    rows += [(doc_id, key, line.rstrip(b"\n")) for line in set(lines) if (key := chunk_key(line))]
+                else:
+                    rows += [(doc_id, key) for key in {key for _, _, key in passages(lines)}]
+            columns = list(zip(*rows)) or [()] * len(names)
             types = (pa.int64(), pa.binary(), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)][: len(names)], names)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
     schema = "doc_id long, key binary" + ", chunk binary" * with_text
     known = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -75,27 +72,29 @@ def _keys(docs: DataFrame, with_text: bool) -> DataFrame:
 
 
 def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """``key, first_doc, n`` of every chunk that stands in several documents, ``n`` of them.
+    """``key, first_doc, n`` of every passage that stands in several documents, ``n`` of them.
 
-    Chunks are grouped by their bytes as well as their hash, so a hash that stands for different chunks
-    shows, and is left out.  Copies are merged before the shuffle.
+    Lines are compared by their bytes as well as their hash, so a hash that stands for different lines
+    shows, and passages with it are left out.  Copies are merged before the shuffle.
     """
-    return (
-        _keys(docs, with_text=True)
-        .groupBy("key", "chunk")
-        .agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("n"))
+    texts = _keys(docs, with_text=True).select("key", "chunk").distinct().groupBy("key").count()
+    mixed = [bytes(row.key) for row in texts.where("count > 1").select("key").collect()]  # hardly ever any
+    found = (
+        _keys(docs, with_text=False)
         .groupBy("key")
-        .agg(F.min("first_doc").alias("first_doc"), F.sum("n").alias("n"), F.count("*").alias("texts"))
-        .where("n > 1 and texts = 1")
-        .select("key", "first_doc", "n")
+        .agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("n"))
+        .where("n > 1")
     )
+    for start in (1, 1 + KEY_BYTES) if mixed else ():
+        found = found.where(~F.substring("key", start, KEY_BYTES).isin(mixed))
+    return found
 
 
 def later_places(places: DataFrame, repeated: DataFrame, common_share: int = COMMON_SHARE) -> DataFrame:
-    """The rows of ``places(doc_id, key)`` whose chunk stands in an earlier document.
+    """The rows of ``places(doc_id, key)`` whose passage stands in an earlier document.
 
-    The places of a very common chunk are dealt to several tasks by document, each with a copy of the
-    chunk's row in ``repeated(key, first_doc, n)``.
+    The places of a very common passage are dealt to several tasks by document, each with a copy of the
+    passage's row in ``repeated(key, first_doc, n)``.
     """
     total = repeated.agg(F.sum("n")).first()[0] or 0
     shares = repeated.withColumn("shares", F.ceil(F.col("n") * common_share / F.lit(max(1, total))).cast("int"))
@@ -107,11 +106,12 @@ def later_places(places: DataFrame, repeated: DataFrame, common_share: int = COM
 
 
 def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """All rows and columns of ``docs`` with repeated chunks taken out of ``text``.
+    """All rows and columns of ``docs`` with repeated passages taken out of ``text``.
 
-    A chunk of two or more lines stays in the document with the smallest ``doc_id`` that has it, at its
-    first place there, and goes everywhere else.  ``removed_lines`` counts what went; a column of that name
-    is overwritten.  Null texts stay null.  Rows without an id lose only what they repeat themselves, and
+    A passage of two or more lines, or of one line with ``LONG_LINE_WORDS`` words, stays in the document with
+    the smallest ``doc_id`` that has it, at its first place there, and goes everywhere else.  Passages are
+    judged on the texts as given; the first place of every line stays.  ``removed_lines`` counts what went,
+    blank lines within passages included; a column of that name is overwritten.  Null texts stay null.  Rows without an id lose only what they repeat themselves, and
     don't count as places.  Rows that share an id count as one document.
     """
     repeated = settle(repeated_chunks(docs), "repeated-chunks")
@@ -123,19 +123,18 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
         import pandas as pd
 
         out = []
-        for text, gone in zip(texts, keys):
+        for text, repeated in zip(texts, keys):
             if text is None:
                 out.append((None, 0))
                 continue
-            seen, kept, removed = set() if gone is None else set(gone), [], 0
-            for chunk in cut_lines(text.encode("utf-8", "replace")):
-                key = chunk_key(chunk)
-                if key in seen:
-                    removed += chunk.rstrip(b"\n").count(b"\n") + 1
-                else:
-                    kept.append(chunk)
-                    seen |= {key} - {None}
-            out.append((b"".join(kept).decode() if removed else text, removed))
+            lines = cut_lines(text.encode("utf-8", "replace"))
+            gone, seen, going = set(() if repeated is None else repeated), {}, set()
+            for first, last, key in passages(lines):
+                # Only a place after the first one's end repeats it.
+                if key in gone or seen.setdefault(key, last) < first:
+                    going.update(range(first, last + 1))
+            kept = b"".join(line for at, line in enumerate(lines) if at not in going)
+            out.append((kept.decode() if going else text, len(going)))
         return pd.DataFrame(out, columns=["text", "removed_lines"])
 
     names = [name for name in docs.columns if name != "removed_lines"]
