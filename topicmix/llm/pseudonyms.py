@@ -27,9 +27,16 @@ DOTTED_DATE = r"\d\d\.\d\d\.\d{4}"
 SLASHED_DATE = r"\d\d/\d\d/\d{4}"
 ADDRESS = r"\d{1,3}(?:\.\d{1,3}){3}"
 SOCIAL = r"\d{3}-\d\d-\d{4}"
-PHONE = r"(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}"
+PHONE = r"(?:\+1[ .-]?\(\d{3}\) ?\d{3}[ .-]\d{4}|(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4})"
 WORLD_PHONE = r"\+[2-9]\d{0,2}(?:[ .-]?\d{2,4}){2,5}"
-CARD = r"\d(?:[ -]?\d){12,18}"
+# Digits that may hold a card number, with a security code, expiry date or other short number beside it.
+# They end where another value begins.
+_OTHER = "|".join([EMAIL, ISO_DATE, DOTTED_DATE, SLASHED_DATE, ADDRESS, SOCIAL, PHONE])
+CARD = (
+    r"(?:\d{4}(?:[ -]\d{4}){4}(?![ -]?\d)"
+    rf"|\d(?:(?:-| (?=\d)(?!(?:{_OTHER})(?![A-Za-z0-9]|[.-]\d)))?\d){{12,18}})"
+)
+CARD_GROUPS = r"\d{13,19}|\d{4}(?:[ -]\d{4}){2}[ -]\d{1,4}(?:[ -]\d{3})?|\d{4}[ -]\d{6}[ -]\d{4,5}"
 ACCESS_KEY = r"A[KS]IA[0-9A-Z]{16}"
 PASSWORD = r"(?i:password|passwd|pwd)=[^\s\"']{4,128}"
 
@@ -109,6 +116,24 @@ def _card(value: Column, key: str) -> Column:
     return let(let(body(_digits(value)), checked), lambda digits: _refill(value, digits, "0-9"))
 
 
+def _card_within(value: Column, key: str) -> Column:
+    """``value`` with the first run of its groups that is a card number replaced, if there is one."""
+
+    def runs(groups: Column) -> Column:
+        def joined(start: Column, count: Column) -> Column:
+            return F.regexp_replace(F.array_join(F.slice(groups, start, count), ""), "[ -]$", "")
+
+        counts = F.array(*map(F.lit, (5, 4, 3, 1)))
+        starts = F.sequence(F.lit(1), F.size(groups))
+        return F.flatten(F.transform(starts, lambda start: F.transform(counts, lambda count: joined(start, count))))
+
+    cards = F.filter(
+        let(F.regexp_extract_all(value, F.lit(r"\d+[ -]?"), 0), runs),
+        lambda run: run.rlike(f"^(?:{CARD_GROUPS})$") & _passes_luhn(_digits(run)),
+    )
+    return let(F.get(cards, F.lit(0)), lambda card: F.when(card.isNull(), value).otherwise(F.replace(value, card, _card(card, key))))
+
+
 def _phone(value: Column, key: str) -> Column:
     """Ten digits: the leading digits of area and exchange stay, so the number stays dialable."""
 
@@ -198,7 +223,7 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(is_a(ADDRESS), F.when(octets, _address(value, key)).otherwise(value))
         .when(is_a(SOCIAL), F.when(social, _tail(value, 0, key)).otherwise(value))
         .when(is_a(PHONE), _phone(value, key))
-        .when(is_a(CARD), F.when(_passes_luhn(_digits(value)), _card(value, key)).otherwise(value))
+        .when(is_a(CARD), F.when(_passes_luhn(_digits(value)), _card(value, key)).otherwise(_card_within(value, key)))
         .when(is_a(WORLD_PHONE), F.when(F.length(_digits(value)).between(8, 15), _tail(value, 2, key)).otherwise(value))
         .otherwise(value)
     )
@@ -207,7 +232,7 @@ def pseudonym(value: Column, key: str) -> Column:
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """All rows and columns of ``docs`` with the personal data in ``text`` replaced.
 
-    Replaced are card numbers with a right check digit, social security numbers, phone numbers, IPv4
+    Replaced are card numbers with a right check digit, also next to other short numbers, social security numbers, phone numbers, IPv4
     addresses, calendar dates (1900 to August 2099), the local part of e-mail addresses, and access keys
     and passwords.  ``n_pseudonyms`` counts the changed values; a column of that name is overwritten.  A
     null text stays null with a count of 0.  Rows are changed where they are read, without a shuffle.
