@@ -46,6 +46,21 @@ def test_places_and_notices(spark):
         assert row.labels == sorted(row.labels) and 0 <= row.score <= 1
 
 
+def test_wrapped_notices(spark):
+    texts = {
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files",
+        "bsd": "# Redistribution and use in source and binary forms, with or without\n#\n# modification, are permitted provided that",
+        "mpl": "own\nThis Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy",
+        "apache": "\n".join("you may not use this file except in compliance with the license".split()),
+    }
+    rows = [(i, text, label) for i, (label, text) in enumerate(texts.items())]
+    rows.append((9, texts["mit"].replace("\n", "\n" + "other words here " * 20 + "\n"), None))
+    got = {r.doc_id: r for r in licences.scan(spark.createDataFrame(rows, "doc_id long, text string, label string")).collect()}
+    for doc_id, _, label in rows:
+        assert got[doc_id].labels == ([label] if label else []) and (got[doc_id].score >= 0.9) == bool(label)
+    assert [n.line for n in got[2].notices] == [1]
+
+
 def test_repeated_rows_missing_ids_and_no_rows(spark):
     df = spark.createDataFrame([(None, "MIT License"), (1, "MIT License"), (1, "MIT License")], "doc_id long, text string")
     assert [row.labels for row in licences.scan(df).collect()] == [["mit"]] * 3

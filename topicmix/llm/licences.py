@@ -1,7 +1,7 @@
 """Find licence notices in documents by an exact set-similarity join against notice templates.
 
-A block (one line of text) matches a template if it holds at least ``CONTAINMENT`` of the template's
-distinct words.  Words are ordered from rare to frequent over all documents.  Only blocks that share one
+A block matches a template if it holds at least ``CONTAINMENT`` of the template's distinct words.  Blocks
+are single lines and runs of lines that a wrapped notice can fill.  Words are ordered from rare to frequent over all documents.  Only blocks that share one
 of a template's rarest words (prefix filter), are long enough (length filter), and have enough words left
 after the shared one (position filter) are compared word by word.  No match is missed.
 """
@@ -55,6 +55,41 @@ def _count(words: Column) -> Column:
     return F.when(words == "", 0).otherwise(F.length(words) - F.length(F.replace(words, F.lit(" "), F.lit(""))) + 1)
 
 
+def _blocks(lines: Column, longest: int) -> Column:
+    """Every line, and every run of lines with at most ``longest`` words between its first and last line.
+
+    ``lines`` has ``line, size, words``.  Blocks have ``line`` (their first), ``words``, and the words that are
+    left without the first line and without the last one, ``later`` and ``earlier``; null for single lines.
+    """
+
+    def words(first: Column, count: Column) -> Column:
+        return F.array_distinct(F.flatten(F.transform(F.slice(lines, first + 1, count), lambda line: line["words"])))
+
+    def starting(first: Column, at: Column) -> Column:
+        def fits(last: Column) -> Column:
+            between = F.slice(lines, at + 2, last - at - 1)
+            return F.aggregate(between, F.lit(0), lambda total, line: total + line["size"]) <= longest
+
+        def block(last: Column) -> Column:
+            several = last > at
+            return F.struct(
+                first["line"].alias("line"),
+                F.when(several, words(at, last - at + 1)).otherwise(first["words"]).alias("words"),
+                F.when(several, words(at + 1, last - at)).alias("later"),
+                F.when(several, words(at, last - at)).alias("earlier"),
+            )
+
+        end = F.size(lines) - 1
+        lasts = (
+            F.when(at == end, F.array(at))
+            .when(F.get(lines, at + 1)["size"] > longest, F.array(at, at + 1))
+            .otherwise(F.concat(F.array(at), F.filter(F.sequence(at + 1, F.least(end, at + longest + 1)), fits)))
+        )
+        return F.when(F.size(first["words"]) > 0, F.transform(lasts, block)).otherwise(F.array())
+
+    return F.flatten(F.transform(lines, starting))
+
+
 def _phrase_columns(words: Column, phrases: dict[str, str]) -> Column:
     starts = " (?=(?:" + "|".join(phrases) + ")(?: |$))"
 
@@ -81,10 +116,11 @@ def scan(docs: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
 
     Returns ``doc_id, n_words, n_base`` (places of :data:`PHRASES`), ``first_word, last_word`` (where the
     first and the last of them start, null without one), ``base_labels``, ``labels`` (with those of matched
-    notices), ``notices`` (``line, label, containment`` of every match) and ``score`` (the best containment;
+    notices), ``notices`` (first ``line, label, containment`` of every match) and ``score`` (the best containment;
     1 if a phrase stands in the text; else 0).  Null texts count as empty.  Repeated rows and rows without
     an id are scanned like any other.
 
+    A run of lines counts as a match only if its first and its last line both add words of the notice.
     The text is read once; what is kept of it are the notices' own words per line.
     """
     notices = [(i, label, sorted(set(text.split()))) for i, (label, text) in enumerate(NOTICES)]
@@ -94,7 +130,12 @@ def scan(docs: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
 
     lines = F.transform(
         F.split(F.coalesce("text", F.lit("")), "\n", -1),
-        lambda line, at: F.struct(at.alias("line"), F.array_intersect(F.split(spaced_words(line), " "), known).alias("words")),
+        lambda line, at: let(
+            spaced_words(line),
+            lambda words: F.struct(
+                at.alias("line"), _count(words).alias("size"), F.array_intersect(F.split(words, " "), known).alias("words")
+            ),
+        ),
     )
     scanned = settle(
         docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -102,39 +143,42 @@ def scan(docs: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
             F.monotonically_increasing_id().alias("row"),
             "doc_id",
             let(spaced_words(F.coalesce("text", F.lit(""))), lambda words: _phrase_columns(words, PHRASES)).alias("base"),
-            F.filter(lines, lambda block: F.size(block["words"]) > 0).alias("blocks"),
+            F.filter(lines, lambda line: line["size"] > 0).alias("lines"),
         )
-        .select("row", "doc_id", "base.*", "blocks"),
+        .select("row", "doc_id", "base.*", "lines"),
         "notice-words",
     )
-    blocks = scanned.select("row", F.explode("blocks").alias("block")).select("row", "block.*")
+    longest = max(len(text.split()) for _, text in NOTICES)
+    blocks = scanned.select("row", F.explode(_blocks(F.col("lines"), longest)).alias("block")).select("row", "block.*")
 
     # At most one row per word of the notices comes back here.
-    counts = blocks.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n")).collect()
+    held_words = scanned.select(F.explode(F.flatten("lines.words")).alias("word"))
+    counts = held_words.groupBy("word").agg(F.count("*").alias("n")).collect()
     frequency = {row.word: row.n for row in counts}
     order = {word: i for i, word in enumerate(sorted(vocabulary, key=lambda word: (frequency.get(word, 0), word)))}
     index = []
     for (at, label, words), need in zip(notices, needs):
         ranks = sorted(order[word] for word in words)
-        index += [(rank, at, label, i, need, ranks) for i, rank in enumerate(ranks[: len(ranks) - need + 1])]
+        index += [(rank, at, label, i, need, ranks, words) for i, rank in enumerate(ranks[: len(ranks) - need + 1])]
     prefixes = docs.sparkSession.createDataFrame(
-        index, "rank int, notice int, label string, place int, need int, ranks array<int>"
+        index, "rank int, notice int, label string, place int, need int, ranks array<int>, template array<string>"
     )
 
     ranked = F.map_from_arrays(known, F.array(*[F.lit(order[word]) for word in vocabulary]))
     held = F.array_sort(F.transform("words", lambda word: ranked[word]))
     candidates = (
         blocks.where(F.size("words") >= min(needs))
-        .select("row", "line", held.alias("held"))
-        .select("row", "line", "held", F.posexplode("held").alias("at", "rank"))
+        .select("row", "line", "later", "earlier", held.alias("held"))
+        .select("row", "line", "later", "earlier", "held", F.posexplode("held").alias("at", "rank"))
         .where(F.col("at") <= F.size("held") - min(needs))
         .join(F.broadcast(prefixes), "rank")
         .where(F.size("held") >= F.col("need"))
         .where(F.least(F.size("ranks") - F.col("place"), F.size("held") - F.col("at")) >= F.col("need"))
     )
     shared = F.size(F.array_intersect("held", "ranks"))
+    adds = lambda rest: F.col(rest).isNull() | (F.size(F.array_intersect(rest, "template")) < shared)
     matches = (
-        candidates.where(shared >= F.col("need"))
+        candidates.where((shared >= F.col("need")) & adds("later") & adds("earlier"))
         .groupBy("row", "line", "notice")
         .agg(F.first("label").alias("label"), F.max(shared / F.size("ranks")).alias("containment"))
         .groupBy("row")
@@ -142,7 +186,7 @@ def scan(docs: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
     )
     found = F.coalesce("notices", F.array().cast("array<struct<line:int,label:string,containment:double>>"))
     return (
-        scanned.drop("blocks")
+        scanned.drop("lines")
         .join(matches, "row", "left")
         .withColumn("notices", found)
         .select(
