@@ -13,14 +13,14 @@ from topicmix.llm.common import settle
 from topicmix.llm.contamination import find_benchmark_items
 from topicmix.llm.lines import remove_repeated_chunks
 from topicmix.llm.packing import pack, read_tokenizer
-from topicmix.llm.quality import fit_grades, grade, rated_documents
+from topicmix.llm.quality import fit_grades, grade, is_good, rated_documents
 from topicmix.llm.simhash import near_duplicates
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents whose most likely grade is the highest."""
+    """Documents whose most likely grade is the highest; all of them if none has a usable label."""
     model = fit_grades(rated_documents(docs, spark.read.parquet(f"{tables}/labels.parquet")))
-    return grade(docs, model).where("p_good >= 0.5").select(docs.columns)
+    return grade(docs, model).where(is_good(model)).select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

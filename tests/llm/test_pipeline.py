@@ -18,6 +18,13 @@ def test_stages_keep_clean_documents_and_their_columns(spark, scratch):
     assert {r.doc_id for r in packed.collect()} == {*range(30), 42}
 
 
+def test_all_documents_stay_without_usable_labels(spark, scratch):
+    docs = spark.createDataFrame([(1, "one clean text"), (2, "another clean text")], "doc_id long, text string")
+    for name, labels in {"empty": [], "others": [(7, 1, 0)]}.items():
+        spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/{name}/labels.parquet")
+        assert {r.doc_id for r in corpus_pipeline.keep_good(spark, docs, f"{scratch}/{name}").collect()} == {1, 2}
+
+
 def test_stages_take_empty_tables(spark, scratch):
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmix.llm.common import hashed_sample, slices, utf8
@@ -48,10 +48,14 @@ def features(text: bytes) -> list[int]:
 
 @dataclass
 class OrdinalModel:
-    """``weights`` by feature hash, and one threshold below each grade but the first."""
+    """``weights`` by feature hash, and one threshold below each grade but the first.
+
+    ``fitted`` is false if there was nothing to fit on.
+    """
 
     weights: dict[int, float]
     thresholds: np.ndarray
+    fitted: bool = True
 
     def tails(self, scores: np.ndarray) -> np.ndarray:
         """P(grade >= j) for j from 1, one row per score."""
@@ -69,7 +73,7 @@ def fit_ordinal(rows: list[np.ndarray], grades: np.ndarray, n_grades: int = GRAD
     """
     even = np.log(np.arange(1, n_grades) / np.arange(n_grades - 1, 0, -1))
     if not rows:
-        return OrdinalModel({}, even)
+        return OrdinalModel({}, even, fitted=False)
     sizes = np.array([len(row) for row in rows])
     names, columns, counts = np.unique(np.concatenate(rows), return_inverse=True, return_counts=True)
     lines = np.repeat(np.arange(len(rows)), sizes)
@@ -148,6 +152,11 @@ def grade(docs: DataFrame, model: OrdinalModel) -> DataFrame:
     return graded.withColumns({c: F.col(f"{name}.{c}") for c in ("expected_grade", "p_good")}).drop(name)
 
 
+def is_good(model: OrdinalModel) -> Column:
+    """Which graded documents to train on: all of them if the model had no labels to learn from."""
+    return F.col("p_good") >= 0.5 if model.fitted else F.lit(True)
+
+
 def rated_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id, text, grade`` of the labelled documents: 0 toxic, 1 of low quality, 2 good.
 
@@ -162,4 +171,4 @@ def grade_job(spark: SparkSession, tables: str) -> DataFrame:
     """The documents good enough to train on, with their expected grade and how likely the highest one is."""
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     model = fit_grades(rated_documents(docs, spark.read.parquet(f"{tables}/labels.parquet")))
-    return grade(docs.select("doc_id", "text"), model).where("p_good >= 0.5").select("doc_id", "expected_grade", "p_good")
+    return grade(docs.select("doc_id", "text"), model).where(is_good(model)).select("doc_id", "expected_grade", "p_good")
