@@ -31,6 +31,17 @@ def test_held_out_accuracy_and_order(spark):
     assert means == sorted(means)
 
 
+def test_job_returns_rejected_documents_too(spark, scratch):
+    rows = made_up(600, 4)
+    spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    labels = [(doc_id, int(grade == 2), int(grade == 0)) for doc_id, _, grade in rows]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    got = quality.grade_job(spark, scratch).collect()
+    assert len(got) == len(rows) and {r.selected for r in got} == {True, False}
+    for r in got:
+        assert r.selected == (r.p_good >= 0.5) and np.isclose(r.expected_grade, r.p_above_lowest + r.p_good)
+
+
 def test_fit_reads_at_most_its_bound(spark):
     rows = spark.createDataFrame(made_up(300, 3), "doc_id long, text string, grade int")
     few, all_of_them = (quality.fit_grades(rows, n) for n in (20, 300))

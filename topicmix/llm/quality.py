@@ -131,25 +131,25 @@ def fit_grades(rated: DataFrame, fit_rows: int = FIT_ROWS, n_grades: int = GRADE
 
 
 def grade(docs: DataFrame, model: OrdinalModel) -> DataFrame:
-    """All rows and columns of ``docs`` with ``expected_grade`` and ``p_good``.
+    """All rows and columns of ``docs`` with ``expected_grade``, ``p_above_lowest`` and ``p_good``.
 
-    ``p_good`` is the probability of the highest grade.  Columns of those names are overwritten.  Null and
+    ``p_above_lowest`` is the probability of any grade but the lowest, ``p_good`` that of the highest.  Columns of those names are overwritten.  Null and
     empty texts are graded by the thresholds and the shape of an empty text.
     """
     name = "_text"
     while name in docs.columns:
         name += "_"
 
-    @F.pandas_udf("struct<expected_grade:double,p_good:double>")
+    @F.pandas_udf("struct<expected_grade:double,p_above_lowest:double,p_good:double>")
     def tails(texts):
         import pandas as pd
 
         scores = np.array([model.score((text or "").encode("utf-8", "replace")) for text in texts], float)
         above = model.tails(scores)
-        return pd.DataFrame({"expected_grade": above.sum(axis=1), "p_good": above[:, -1]})
+        return pd.DataFrame({"expected_grade": above.sum(axis=1), "p_above_lowest": above[:, 0], "p_good": above[:, -1]})
 
     graded = docs.withColumn(name, tails(F.col("text").cast("string")))
-    return graded.withColumns({c: F.col(f"{name}.{c}") for c in ("expected_grade", "p_good")}).drop(name)
+    return graded.withColumns({c: F.col(f"{name}.{c}") for c in ("expected_grade", "p_above_lowest", "p_good")}).drop(name)
 
 
 def is_good(model: OrdinalModel) -> Column:
@@ -168,7 +168,9 @@ def rated_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def grade_job(spark: SparkSession, tables: str) -> DataFrame:
-    """The documents good enough to train on, with their expected grade and how likely the highest one is."""
+    """Every document with its expected grade, the chances behind it, and whether it is good enough to train on."""
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     model = fit_grades(rated_documents(docs, spark.read.parquet(f"{tables}/labels.parquet")))
-    return grade(docs.select("doc_id", "text"), model).where(is_good(model)).select("doc_id", "expected_grade", "p_good")
+    return grade(docs.select("doc_id", "text"), model).select(
+        "doc_id", "expected_grade", "p_above_lowest", "p_good", is_good(model).alias("selected")
+    )
