@@ -273,6 +273,17 @@ def similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.select("a", "b", "left", "right").mapInArrow(run, "a long, b long")
 
 
+def only_ids(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose ``doc_id`` is ``wanted``.
+
+    Most other rows are left out before the shuffle: ids are hashed to a million places, so the places that are
+    taken can be broadcast however many ids there are.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)).cast("int")
+    taken = F.broadcast(wanted.select(place.alias("place")).distinct())
+    return docs.withColumn("place", place).join(taken, "place", "left_semi").drop("place").join(wanted, "doc_id", "left_semi")
+
+
 def near_copies(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs(doc_id, text)``.
 
@@ -284,16 +295,15 @@ def near_copies(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     found = settle(sketches(docs), "sketches")
-    named = found.where("doc_id is not null and code is not null").groupBy("code").agg(F.min("doc_id").alias("node"))
+    first = F.min_by(F.struct("doc_id", "n_shingles", "bands", "marks"), "doc_id").alias("first")
     heads = settle(
-        found.join(named.withColumnRenamed("node", "doc_id"), ["code", "doc_id"])
-        .dropDuplicates(["code"])
-        .select("code", F.col("doc_id").alias("node"), "n_shingles", "bands", "marks"),
+        found.where("doc_id is not null and code is not null").groupBy("code").agg(first)
+        .select("code", F.col("first.doc_id").alias("node"), "first.n_shingles", "first.bands", "first.marks"),
         "distinct-texts",
     )
     chosen = settle(best_pairs(bucket_tiles(heads), heads), "best-links")
     suspects = chosen.select(F.col("a").alias("doc_id")).union(chosen.select("b")).distinct()
-    texts = settle(docs.join(suspects, "doc_id", "left_semi"), "similar-texts")
+    texts = settle(only_ids(docs, suspects), "similar-texts")
     confirmed = settle(similar(chosen, texts), "confirmed-links")
     components = connected_components(confirmed)
     more = other_links(connected_components(chosen), components, heads, texts)
