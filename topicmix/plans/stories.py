@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from topicmix.config import job_folder
 from topicmix.functions.text import host_of, tokens, utc_day
 from topicmix.operators.bags import bag_average
+from topicmix.operators.neighbours import nearest_by_index
 from topicmix.operators.joins import broadcast_if_small
 from topicmix.operators.topk import top_per_group
 from topicmix.plans import inputs
@@ -145,6 +146,13 @@ def story_topic_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topic_mix(scored_stories(spark, tables_dir)).select("story_id", "topic", "score")
 
 
+def related_stories_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every tagged story, about the ten others most alike in topics, as further reading."""
+    scored = scored_stories(spark, tables_dir).where(F.col("known") > 0)
+    near = nearest_by_index(scored, 10, "story_id", "scores")
+    return near.withColumnRenamed("neighbour", "related_id")
+
+
 def tag_stories_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Three best topics of every clean story with a known token; written as a table keyed by story."""
     path = os.path.join(out_dir or job_folder(spark, "tag_stories"), "tags")
