@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -28,7 +28,8 @@ from topicmix.operators.em import Stats, collect_stats, m_step, merge_partials,
 from topicmix.operators.gaussian import Mixture
 from topicmix.operators.scoring import mixture_measures
 from topicmix.plans import inputs
-from topicmix.sources.models import MIXTURE_SCHEMA, mixture_frame, mixture_rows, mixtures_frame, read_model
+from topicmix.sources.fitlog import FitLog, Recorded
+from topicmix.sources.models import MIXTURE_SCHEMA, mixture_frame, mixture_rows, mixtures_frame, write_model
 
 FIT_SCHEMA = T.StructType(list(MIXTURE_SCHEMA.fields) + [T.StructField("iterations", T.IntegerType(), False)])
 
@@ -52,12 +53,18 @@ def fit_models(
     start_iteration: int = 0,
     tags: Sequence[tuple[str, str]] = (),
     vector_col: str = "vector",
+    previous_loglik: float | None = None,
+    record: Callable[[int, Mixture, float, bool], None] | None = None,
 ) -> dict[tuple, Fit]:
-    """Fit every start model by EM over the same cached points; converged models drop out."""
+    """Fit every start model by EM over the same cached points; converged models drop out.
+
+    ``record`` is called after each iteration with the snapshot's number, the new model, the iteration's
+    log-likelihood and whether it converged.  ``previous_loglik`` is that of the iteration before the start.
+    """
     cached = spread(points.select(vector_col)).persist(StorageLevel.MEMORY_AND_DISK)
     fits = {key: Fit(m, 0, [(start_iteration, m)], []) for key, m in starts.items()}
     active = dict(starts)
-    previous: dict[tuple, float | None] = {key: None for key in starts}
+    previous: dict[tuple, float | None] = dict.fromkeys(starts, previous_loglik)
     try:
         for it in range(start_iteration, max_iter):
             if not active:
@@ -74,6 +81,8 @@ def fit_models(
                 fit.iterations += 1
                 fit.model = new
                 previous[key] = ll
+                if record:
+                    record(it + 1, new, ll, converged)
                 if converged:
                     del active[key]
                 else:
@@ -100,6 +109,27 @@ def fit_mixture(points: DataFrame, start: Mixture, **kwargs) -> Fit:
     return fit_models(points, {(): start}, **kwargs)[()]
 
 
+def fit_in_folder(points: DataFrame, start: Mixture, folder: str, max_iter: int = 10, **kwargs) -> Fit:
+    """Fit one model and save it in ``folder`` before the first and after every iteration.
+
+    If ``folder`` has snapshots of an earlier run that was stopped, the fit goes on from the last complete one, and
+    ends with the same model as without a stop.  The ``Fit`` returned covers all runs.
+    """
+    log = FitLog(points.sparkSession, folder)
+    done = log.resume()
+    if done is None:
+        log.record(0, start)
+        done = Recorded(1, 0, start, [], [(0, start)])
+    if done.iteration >= max_iter or (done.trace and done.trace[-1][2]):
+        return Fit(done.model, len(done.trace), done.snapshots, done.trace)
+    known = done.trace and done.trace[-1][0] == done.iteration - 1
+    fit = fit_mixture(
+        points, done.model, max_iter=max_iter, start_iteration=done.iteration,
+        previous_loglik=done.trace[-1][1] if known else None, record=log.record, **kwargs,
+    )
+    return Fit(fit.model, len(done.trace) + fit.iterations, done.snapshots + fit.snapshots[1:], done.trace + fit.trace)
+
+
 def fit_frame(spark: SparkSession, fit: Fit, extra: dict | None = None) -> DataFrame:
     """The final model of a fit: ``component, weight, mean, covariance, iterations[, extra…]``."""
     extra = extra or {}
@@ -121,12 +151,6 @@ def trace_frame(spark: SparkSession, fit: Fit) -> DataFrame:
     return spark.createDataFrame([(int(i), float(ll), bool(c)) for i, ll, c in fit.trace], schema)
 
 
-def write_history(spark: SparkSession, fit: Fit, path: str, mode: str = "error") -> None:
-    """Snapshots as JSON lines, one folder per iteration (``iteration=i``)."""
-    frame = history_frame(spark, fit)
-    frame.write.mode(mode).partitionBy("iteration").json(path)
-
-
 def write_trace(spark: SparkSession, fit: Fit, path: str, mode: str = "error") -> None:
     """The trace as text lines ``Iteration i log_likelihood:value``."""
     line = F.format_string("Iteration %d log_likelihood:%s", F.col("iteration"), F.col("loglik").cast("string"))
@@ -206,9 +230,13 @@ def em_step_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model_frame_with(spark, m_step(stats, mix, "full", 1e-6), stats.total_loglik)
 
 
-def _project_fit(spark: SparkSession, tables_dir: str, covariance: str, seed_set: str = "kmeans41_2d", max_iter: int = 10):
+def _project_fit(
+    spark: SparkSession, tables_dir: str, covariance: str, seed_set: str = "kmeans41_2d", max_iter: int = 10, folder: str | None = None
+) -> Fit:
     pts = inputs.projection_points(spark, tables_dir)
     start = inputs.seed_mixture(spark, tables_dir, seed_set, PROJECT_START_VARIANCE)
+    if folder:
+        return fit_in_folder(pts, start, folder, max_iter=max_iter, covariance=covariance)
     return fit_mixture(pts, start, max_iter=max_iter, covariance=covariance)
 
 
@@ -253,11 +281,8 @@ def fit_mixture_sampled_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fit_history_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Snapshots of the 10-component fit; also written partitioned by iteration."""
-    fit = _project_fit(spark, tables_dir, "full", "kmeans10_2d", 10)
-    out_dir = out_dir or job_folder(spark, "fit_history")
-    write_history(spark, fit, os.path.join(out_dir, "snapshots"))
-    return history_frame(spark, fit)
+    """Snapshots of the 10-component fit; also written by iteration while the fit runs."""
+    return history_frame(spark, _project_fit(spark, tables_dir, "full", "kmeans10_2d", 10, out_dir or job_folder(spark, "fit_history")))
 
 
 def loglik_trace_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -269,17 +294,26 @@ def loglik_trace_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 
 def resume_fit_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Continue the 41-component fit from its snapshot 3 with iterations 3 to 9."""
-    pts = inputs.projection_points(spark, tables_dir)
-    start = inputs.saved_mixture(spark, tables_dir, "proj2d_k41", 3)
-    fit = fit_mixture(pts, start, max_iter=10, start_iteration=3)
-    out_dir = out_dir or job_folder(spark, "resume_fit")
-    resumed = Fit(fit.model, fit.iterations, fit.snapshots[1:], fit.trace)
-    write_history(spark, resumed, os.path.join(out_dir, "snapshots"), mode="append")
-    write_trace(spark, resumed, os.path.join(out_dir, "log_likelihoods"), mode="append")
+    """Continue the 41-component fit from its snapshot 3 with iterations 3 to 9, in the folder of its snapshots."""
+    folder = out_dir or job_folder(spark, "resume_fit")
+    saved = inputs.saved_mixtures(spark, tables_dir, ["proj2d_k41"])
+    log = FitLog(spark, folder)
+    for iteration in range(4):
+        log.record(iteration, saved["proj2d_k41", iteration])
+    fit = fit_in_folder(inputs.projection_points(spark, tables_dir), saved["proj2d_k41", 3], folder)
+    write_trace(spark, fit, os.path.join(folder, "log_likelihoods"), mode="append")
     return fit_frame(spark, fit)
 
 
+def restart_crashed_fit_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The 41-component fit stopped after iteration 3 and finished from its own files: every iteration with its run."""
+    folder = out_dir or job_folder(spark, "restart_crashed_fit")
+    for most in (4, 50):
+        fit = _project_fit(spark, tables_dir, "full", max_iter=most, folder=folder)
+    write_model(mixture_frame(spark, fit.model), os.path.join(folder, "model"))
+    return FitLog(spark, folder).trace()
+
+
 # ---------------------------------------------------------------------------------------------
 # Starting models.
 
@@ -421,8 +455,6 @@ def init_kmeans_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 def fit_kmeans_seeded_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """k-means seeds, then full-covariance EM (at most 50 iterations); writes seeds, model and trace."""
-    from topicmix.sources.models import write_model
-
     pts = inputs.projection_points(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         centres = kmeans_centres(pts, 41)

@@ -23,7 +23,7 @@ from topicmix.functions.arrays import exp_all, first_argmax
 from topicmix.operators.gaussian import Mixture
 from topicmix.operators.scoring import score_models
 from topicmix.plans import inputs
-from topicmix.plans.fitting import fit_mixture, write_history, write_trace
+from topicmix.plans.fitting import fit_in_folder, write_trace
 from topicmix.sources.lines import judged_lines
 from topicmix.sources.models import mixture_frame, write_model
 
@@ -50,8 +50,7 @@ def cluster_lines(
             os.path.join(out_dir, "rejected_lines")
         )
         points = judged.where(F.col("reason").isNull()).select(*KEYS, "vector")
-        fit = fit_mixture(points, start, max_iter=max_iter, tol=tol, covariance="full", floor=floor, reg=reg)
-        write_history(spark, fit, os.path.join(out_dir, "snapshots"))
+        fit = fit_in_folder(points, start, out_dir, max_iter=max_iter, tol=tol, covariance="full", floor=floor, reg=reg)
         write_trace(spark, fit, os.path.join(out_dir, "log_likelihoods"))
         write_model(mixture_frame(spark, fit.model), os.path.join(out_dir, "model"))
         scored = score_models(points, [((), fit.model)], KEYS)
