@@ -64,3 +64,5 @@ def test_clustering_assigns_words_and_writes_its_files(spark, scratch):
     assert abs(first.score - want) < 1e-9 * want
     assert spark.read.csv(f"{scratch}/rejected_lines").first()[0] == "3"
     assert spark.read.csv(f"{scratch}/predictions_by_topic").count() == spark.read.text(f"{scratch}/predictions_soft").count() == 61
+    with pytest.raises(ValueError, match="3 lines"):
+        jobs.cluster_lines(table, start, f"{scratch}/again", 2.0**-23, 0.0, on_bad="fail")

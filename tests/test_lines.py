@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from topicmix.sources.lines import export_profile, format_vector_lines, line_errors, parse_vector_lines
@@ -48,6 +49,17 @@ def test_valid_rows_and_reasons(lines):
     }
 
 
+def test_odd_numbers_and_the_count_of_dropped_lines(spark):
+    # Lines made up for the test.
+    texts = ["a,+1.5,.5", "b,1.,-0", "c,1e999,1", "d,1e-999,1", "e,1 2,3", "f,0x1,1", "g,1.0\n,2", "h,\t1,2 ", None, "i,1_0,2", " ,1,2"]
+    table = spark.createDataFrame([("a", i, text) for i, text in enumerate(texts)], "source string, line_no long, line string")
+    seen = Observation()
+    got = {row.word: row.vector for row in parse_vector_lines(table, 2, on_bad="drop", report=seen).collect()}
+    assert got == {"a": [1.5, 0.5], "b": [1.0, 0.0], "d": [0.0, 1.0], "h": [1.0, 2.0], " ": [1.0, 2.0]}
+    assert seen.get == {"lines": 11, "dropped": 6}
+    assert parse_vector_lines(table.limit(0), 2, on_bad="drop").count() == 0
+
+
 def test_fail_mode_raises(lines):
     with pytest.raises(Exception):
         parse_vector_lines(lines, 2, on_bad="fail").collect()
@@ -56,7 +68,7 @@ def test_fail_mode_raises(lines):
 def test_profile_counts(lines):
     prof = {r["source"]: r.asDict() for r in export_profile(lines, 2).collect()}
     assert prof["a.txt"]["lines"] == 10 and prof["a.txt"]["valid"] == 1 and prof["a.txt"]["invalid"] == 9
-    assert prof["a.txt"]["max_values"] == 3
+    assert (prof["a.txt"]["min_values"], prof["a.txt"]["max_values"]) == (2, 3)
     assert prof["b.txt"]["distinct_words"] == 2
 
 

@@ -1,14 +1,19 @@
 import os
+from collections import Counter
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from topicmix.functions.text import tokens
+from topicmix.operators import bags
 from topicmix.plans.inputs import saved_mixture
 from topicmix.plans.prediction import predict_hard_job, word_posteriors
 from topicmix.plans.stories import tag_stories_job
-from topicmix.sources.stories import STORY_COLUMNS, ingest_stories, story_quarantine
-from topicmix.streaming.changelog import current, write_batch
-from topicmix.streaming.stories import clean_table, current_tags, run_ingest, run_tagging, run_topic_counts, story_stream
+from topicmix.sources.stories import STORY_COLUMNS, ingest_stories, rejection_reason, story_quarantine
+from topicmix.streaming.changelog import write_batch
+from topicmix.streaming.stories import clean_table, current_tags, run_ingest, run_tagging, run_topic_counts, story_stream, topic_counts
 from topicmix.streaming.vectors import line_stream, rejected_lines, run_scoring, scored_lines
 
 
@@ -69,11 +74,24 @@ def test_streamed_word_scores_survive_a_replayed_batch(spark, folder_tables, scr
     assert want + rejected_lines(spark, scratch).count() == lines.count()
 
 
-def test_streamed_topic_counts_resume_where_they_stopped(spark, folder_tables, scratch):
+@pytest.mark.parametrize("broadcast_bytes", [1 << 28, 0])
+def test_streamed_topic_counts_equal_a_count_over_all_versions(spark, folder_tables, scratch, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(bags, "MAX_BROADCAST_BYTES", broadcast_bytes)
     words = word_posteriors(spark, folder_tables)
-    total = lambda: current(spark, os.path.join(scratch, "count_log"), ["hour", "topic"], ["hour", "topic", "versions"]).agg({"versions": "sum"}).first()[0]
     run_topic_counts(story_stream(spark, folder_tables, 2), words, scratch)
-    before = total()
+    # A second start finds nothing new, and a batch that is written again counts once.
     run_topic_counts(story_stream(spark, folder_tables, 2), words, scratch)
-    stories = spark.read.parquet(os.path.join(folder_tables, "stories.parquet"))
-    assert total() == before and 0 < before <= stories.select("story_id").distinct().count()
+    log = os.path.join(scratch, "count_log")
+    write_batch(spark.read.parquet(log).where("batch_id = 0").drop("batch_id"), log, 0)
+    got = {(row.hour.isoformat(), row.topic): row.versions for row in topic_counts(spark, scratch).collect()}
+
+    posterior = {row.word: row.probs for row in words.collect()}
+    want = Counter()
+    seen = set()
+    stories = spark.read.parquet(os.path.join(folder_tables, "stories.parquet")).where(rejection_reason().isNull())
+    for row in stories.select("story_id", "fetched_at", tokens(F.col("body")).alias("tokens")).collect():
+        known = [posterior[word] for word in row.tokens if word in posterior]
+        if known and row.story_id not in seen:
+            seen.add(row.story_id)
+            want[row.fetched_at.replace(minute=0, second=0, microsecond=0).isoformat(), int(np.sum(known, axis=0).argmax())] += 1
+    assert got == want

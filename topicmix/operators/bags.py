@@ -10,13 +10,15 @@ Two plans compute the same rows:
   once; each task maps its tokens to vocabulary rows with Arrow's vectorised set lookup and sums
   them with ``bincount``.  Documents are never shuffled and tokens never become rows.
 * **join** (larger vocabularies): token counts per document are joined to the vocabulary on the
-  token (adaptive execution splits hot tokens), spread over the K components and summed per document.
+  token (adaptive execution splits hot tokens), and whole vectors are summed per document.
   Documents are told apart by all of ``keep``; null attributes are equal to each other.
 """
 
 from __future__ import annotations
 
 import numpy as np
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,9 +36,10 @@ def bag_average(
     tokens_col: str = "tokens",
     word_col: str = "word",
     vector_col: str = "probs",
-    max_bytes: int = MAX_BROADCAST_BYTES,
+    max_bytes: int | None = None,
 ) -> DataFrame:
     """``keep…, tokens, known, scores`` (scores null when no token is known)."""
+    max_bytes = MAX_BROADCAST_BYTES if max_bytes is None else max_bytes
     size = F.octet_length(word_col) + 8 * F.size(vector_col)
     if (vocab.agg(F.sum(size)).first()[0] or 0) <= max_bytes:
         return _broadcast_plan(docs, vocab, keep, tokens_col, word_col, vector_col)
@@ -98,18 +101,14 @@ def _join_plan(docs, vocab, keep, tokens_col, word_col, vector_col):
     counts = docs.select(*keep, F.explode(tokens_col).alias("_t")).groupBy(*keep, "_t").agg(F.count(F.lit(1)).alias("_c"))
     lookup = vocab.select(F.col(word_col).alias("_t"), F.col(vector_col).alias("_v"))
     joined = counts.join(lookup, "_t", "left")
-    # A word outside the vocabulary keeps one row, without a component.
-    spread = joined.select(*keep, "_c", F.posexplode_outer("_v").alias("_j", "_p"))
-    per = spread.groupBy(*keep, "_j").agg(F.sum("_c").alias("_n"), F.sum(F.col("_c") * F.col("_p")).alias("_s"))
-    known = F.coalesce(F.max(F.when(F.col("_j") == 0, F.col("_n"))), F.lit(0))
-    unknown = F.coalesce(F.max(F.when(F.col("_j").isNull(), F.col("_n"))), F.lit(0))
-    entries = F.sort_array(F.collect_list(F.when(F.col("_j").isNotNull(), F.struct("_j", "_s"))))
-    with_tokens = per.groupBy(*keep).agg(
-        (known + unknown).alias("tokens"), known.alias("known"), entries.alias("_e")
-    ).select(
-        *keep, "tokens", "known",
-        F.when(F.col("known") > 0, F.transform("_e", lambda e: e["_s"] / F.col("known"))).alias("scores"),
-    )
+    # A word outside the vocabulary adds zeros.
+    first = vocab.select(F.size(vector_col)).first()
+    vector = array_to_vector(F.coalesce("_v", F.array_repeat(F.lit(0.0), first[0] if first else 1)))
+    with_tokens = joined.groupBy(*keep).agg(
+        F.sum("_c").alias("tokens"),
+        F.coalesce(F.sum(F.when(F.col("_v").isNotNull(), F.col("_c"))), F.lit(0)).alias("known"),
+        vector_to_array(Summarizer.sum(vector, F.col("_c").cast("double"))).alias("_s"),
+    ).select(*keep, "tokens", "known", F.when(F.col("known") > 0, F.transform("_s", lambda s: s / F.col("known"))).alias("scores"))
     no_tokens = docs.where(F.size(tokens_col) == 0).select(
         *keep, F.lit(0).cast("bigint").alias("tokens"), F.lit(0).cast("bigint").alias("known"),
         F.lit(None).cast("array<double>").alias("scores"),

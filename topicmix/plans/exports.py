@@ -15,8 +15,12 @@ from topicmix.sources.tables import load_table
 
 
 def read_word_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid 100-D word-vector lines; malformed lines are dropped (see ``vector_line_errors_job``)."""
-    return inputs.word_vectors(spark, tables_dir)
+    """Valid 100-D word-vector lines; malformed lines are dropped (see ``vector_line_errors_job``).
+
+    Their count is reported to query listeners as the observed metric ``read_word_vectors``.
+    """
+    lines = inputs.vector_lines(spark, tables_dir)
+    return parse_vector_lines(lines, inputs.VECTOR_DIM, on_bad="drop", report="read_word_vectors")
 
 
 def read_projection_points_job(spark: SparkSession, tables_dir: str) -> DataFrame:

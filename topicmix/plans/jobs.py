@@ -39,13 +39,19 @@ def cluster_lines(
     max_iter: int = 50,
     tol: float = 0.5,
     write_soft: bool = True,
+    on_bad: str = "drop",
 ) -> DataFrame:
-    """Fit and assign; returns the assignments table ``source, line_no, word, topic, log_score, score``."""
+    """Fit and assign; returns the assignments table ``source, line_no, word, topic, log_score, score``.
+
+    Malformed lines are left out and counted; with ``on_bad="fail"``, the fit is refused if there are any.
+    """
     spark = lines.sparkSession
     judged = judged_lines(lines, start.d).select("source", "line_no", "word", "vector", "reason")
     judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rejected = judged.where(F.col("reason").isNotNull()).count()
+        if rejected and on_bad == "fail":
+            raise ValueError(f"{rejected} lines don't hold a word and {start.d} numbers")
         spark.createDataFrame([(int(rejected),)], "rejected bigint").coalesce(1).write.mode("error").csv(
             os.path.join(out_dir, "rejected_lines")
         )

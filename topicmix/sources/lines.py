@@ -1,7 +1,7 @@
 """Word-vector and 2-D projection exports: ``word,v1,...,vd`` text lines.
 
-Every line is judged once, with built-in Spark expressions only, into a word, its values and a
-rejection reason.  The same judgement feeds the readers (valid rows), the quarantine (invalid rows
+Every line is judged once, in Arrow batches that handle each field once, into a word, its values and
+a rejection reason.  The same judgement feeds the readers (valid rows), the quarantine (invalid rows
 with their reason) and the per-file profile, so the three always agree.
 
 Rules for a line:
@@ -17,45 +17,83 @@ The first failing rule names the reason: ``blank``, ``no_values``, ``no_word``,
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+LINES_AT_ONCE = 2048
 
 # A finite decimal number: optional sign, digits with optional fraction, optional exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# Characters trimmed from both ends of a value field before it is judged.
-VALUE_TRIM_PATTERN = r"^[ \t\r]+|[ \t\r]+$"
+# Characters trimmed from both ends of a value field before it is judged, and those that a blank line consists of.
+VALUE_SPACE, LINE_SPACE = " \t\r", " \t\n\v\f\r"
 
 REASONS = ("blank", "no_values", "no_word", "bad_number", "wrong_dimension")
 
+_JUDGED = {
+    "word": pa.string(), "n_values": pa.int32(), "values_ok": pa.bool_(), "reason": pa.string(), "vector": pa.list_(pa.float64()),
+}
+
+
+def _numbers(fields: pa.Array) -> np.ndarray:
+    """Value fields as doubles, NaN where one isn't a finite decimal number."""
+    fields = pc.utf8_trim(fields, VALUE_SPACE)
+    numeric = pc.match_substring_regex(fields, NUMBER_PATTERN)
+    plain = pc.utf8_ltrim(pc.if_else(numeric, fields, "nan"), "+")
+    try:
+        values = pc.cast(plain, pa.float64()).to_numpy(zero_copy_only=False)
+    except pa.ArrowInvalid:  # an exponent beyond the range of doubles
+        values = np.array([float(text) for text in plain.to_pylist()])
+    return np.where(np.isfinite(values), values, np.nan)
+
+
+def _judge(line: pa.Array, dim: int) -> list[pa.Array]:
+    """``word, n_values, values_ok, reason, vector`` of every line."""
+    fields = pc.split_pattern(line, ",")
+    sizes = pc.fill_null(pc.list_value_length(fields), 1).to_numpy(zero_copy_only=False)
+    flat = fields.flatten()
+    starts = np.cumsum(sizes) - sizes
+    is_value = np.ones(len(flat), bool)
+    is_value[starts] = False
+    word = flat.take(pa.array(starts))
+    values = _numbers(flat.filter(pa.array(is_value)))
+    counts = sizes - 1
+    bad = np.concatenate([[0], np.cumsum(np.isnan(values))])
+    ends = np.cumsum(counts)
+    numeric = bad[ends] == bad[ends - counts]
+    named = pc.not_equal(word, "").to_numpy(zero_copy_only=False)
+    blank = pc.equal(pc.utf8_trim(line, LINE_SPACE), "").to_numpy(zero_copy_only=False)
+    failed = np.select([blank, counts == 0, ~named, ~numeric, counts != dim], range(5), -1)
+    valid = failed < 0
+    reason = pa.array(REASONS).take(pa.array(failed, mask=valid))
+    kept = pa.array(values[np.repeat(valid, counts)])
+    vector = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts * valid)]), pa.int32()), kept, mask=pa.array(~valid))
+    return [word, pa.array(counts, pa.int32()), pa.array(named & numeric & (counts > 0)), reason, vector]
+
 
 def judged_lines(lines: DataFrame, dim: int, line_col: str = "line") -> DataFrame:
     """Add ``word``, ``vector`` (array<double>, null when invalid), ``n_values``,
-    ``values_ok`` and ``reason`` (null when valid) to a table of export lines."""
-    line = F.col(line_col)
-    fields = F.split(line, ",", -1)
-    raw_values = F.slice(fields, 2, F.greatest(F.size(fields) - 1, F.lit(0)))
-    trimmed = F.transform(raw_values, lambda v: F.regexp_replace(v, VALUE_TRIM_PATTERN, ""))
-    numeric = F.forall(trimmed, lambda v: v.rlike(NUMBER_PATTERN))
-    as_double = F.transform(trimmed, lambda v: v.try_cast("double"))
-    finite = F.forall(as_double, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
-    values_ok = numeric & finite
-    word = fields.getItem(0)
-    reason = (
-        F.when(line.rlike(r"^\s*$"), F.lit("blank"))
-        .when(~line.contains(","), F.lit("no_values"))
-        .when(word == "", F.lit("no_word"))
-        .when(~values_ok, F.lit("bad_number"))
-        .when(F.size(raw_values) != dim, F.lit("wrong_dimension"))
-    )
-    return (
-        lines.withColumn("_values", as_double)
-        .withColumn("word", word)
-        .withColumn("n_values", F.size(raw_values))
-        .withColumn("values_ok", (word != "") & values_ok)
-        .withColumn("reason", reason)
-        .withColumn("vector", F.when(F.col("reason").isNull(), F.col("_values")))
-        .drop("_values")
-    )
+    ``values_ok`` and ``reason`` (null when valid) to a table of export lines.  A null line is blank."""
+    names = [name for name in lines.columns if name not in _JUDGED]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, LINES_AT_ONCE):
+                part = batch.slice(start, LINES_AT_ONCE)
+                columns = [part.column(name) for name in names]
+                line = pc.fill_null(part.column(line_col), "")
+                yield pa.RecordBatch.from_arrays(columns + _judge(line, dim), names + list(_JUDGED))
+
+    schema = T.StructType([lines.schema[name] for name in names])
+    kinds = (T.StringType(), T.IntegerType(), T.BooleanType(), T.StringType(), T.ArrayType(T.DoubleType()))
+    for name, kind in zip(_JUDGED, kinds):
+        schema = schema.add(name, kind)
+    return lines.select(*names).mapInArrow(run, schema)
 
 
 def _fail_on_reason(df: DataFrame, keys: list[str]) -> Column:
@@ -72,15 +110,19 @@ def parse_vector_lines(
     on_bad: str = "fail",
     keys: tuple[str, ...] = ("source", "line_no"),
     line_col: str = "line",
+    report: Observation | str | None = None,
 ) -> DataFrame:
     """Valid export lines as ``keys..., word, vector``.
 
     ``on_bad="fail"`` makes the job raise on the first malformed line; ``on_bad="drop"`` keeps only
-    valid lines.  Parsing is row-local, so the result does not depend on file or partition layout.
+    valid lines.  ``report`` receives the counts ``lines`` and ``dropped`` of the pass that reads them: an
+    ``Observation``, or a name under which query listeners get them.  Parsing is row-local, so the result does not depend on file or partition layout.
     """
     if on_bad not in ("fail", "drop"):
         raise ValueError("on_bad must be 'fail' or 'drop'")
     judged = judged_lines(lines, dim, line_col)
+    if report is not None:
+        judged = judged.observe(report, F.count(F.lit(1)).alias("lines"), F.count("reason").alias("dropped"))
     if on_bad == "fail":
         judged = judged.withColumn("_check", _fail_on_reason(judged, list(keys)))
         checked = judged.where(F.col("_check").isNull())
@@ -94,15 +136,10 @@ def line_errors(lines: DataFrame, dim: int, keys: tuple[str, ...] = ("source", "
     return judged.where(F.col("reason").isNotNull()).select(*keys, line_col, "reason")
 
 
-def count_rejected(lines: DataFrame, dim: int, line_col: str = "line") -> int:
-    """Number of lines that ``parse_vector_lines(on_bad="drop")`` leaves out."""
-    return judged_lines(lines, dim, line_col).where(F.col("reason").isNotNull()).count()
-
-
 def export_profile(lines: DataFrame, dim: int, by: str = "source", line_col: str = "line") -> DataFrame:
     """Per export file: line counts, valid and invalid lines, value-count range and distinct words.
 
-    ``min_values``/``max_values`` range over lines with a non-empty word whose value fields are all
+    ``min_values``/``max_values`` range over lines with a non-empty word and value fields that are all
     finite numbers, whatever their count, so a file mixing dimensions shows it before any fit.
     """
     judged = judged_lines(lines, dim, line_col)

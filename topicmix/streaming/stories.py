@@ -129,29 +129,37 @@ def stream_tag_stories_job(spark: SparkSession, tables_dir: str, out_dir: str |
 
 
 def run_topic_counts(stream: DataFrame, word_probs: DataFrame, out_dir: str) -> None:
-    """Hourly counts of distinct good story versions by leading topic, late rows included."""
+    """Count distinct good story versions by hour and leading topic, late rows included.
+
+    Each batch logs the counts of its own new versions; ``topic_counts`` adds them up.
+    """
     count_log = os.path.join(out_dir, "count_log")
     vocab = word_probs.persist()
     vocab.count()
-    try:
-        versions = good_versions(stream).select("story_id", "url", "site", "title", "published_at", "fetched_at", "body")
-        docs = versions.select(*STORY_ATTRIBUTES, "fetched_at", tokens(F.col("body")).alias("tokens"))
-        scored = bag_average(docs, vocab, STORY_ATTRIBUTES + ["fetched_at"])
-        lead = scored.where(F.col("known") > 0).select(
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        docs = batch.select("story_id", "fetched_at", tokens(F.col("body")).alias("tokens"))
+        lead = bag_average(docs, vocab, ["story_id", "fetched_at"]).where(F.col("known") > 0).select(
             utc_hour(F.col("fetched_at")).alias("hour"), ranked_topics(F.col("scores"), 1)[0]["topic"].cast("int").alias("topic")
         )
-        counts = lead.groupBy("hour", "topic").agg(F.count(F.lit(1)).alias("versions"))
-
-        def upsert(batch: DataFrame, batch_id: int) -> None:
-            changelog.write_batch(batch, count_log, batch_id)
+        changelog.write_batch(lead.groupBy("hour", "topic").agg(F.count(F.lit(1)).alias("versions")), count_log, batch_id)
 
-        _run(counts.writeStream.outputMode("update").foreachBatch(upsert), os.path.join(out_dir, "checkpoints", "counts"))
+    try:
+        versions = good_versions(stream).select("story_id", "fetched_at", "body")
+        _run(versions.writeStream.outputMode("append").foreachBatch(count), os.path.join(out_dir, "checkpoints", "counts"))
     finally:
         vocab.unpersist()
 
 
+def topic_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``hour, topic, versions`` over all batches; a batch that was replayed counts once."""
+    log = spark.read.parquet(os.path.join(out_dir, "count_log"))
+    once = log.groupBy("batch_id", "hour", "topic").agg(F.max("versions").alias("versions"))
+    return once.groupBy("hour", "topic").agg(F.sum("versions").alias("versions"))
+
+
 def stream_topic_counts_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Hourly version counts by leading topic, kept current from the story stream."""
     out_dir = out_dir or job_folder(spark, "stream_topic_counts")
     run_topic_counts(story_stream(spark, tables_dir), word_posteriors(spark, tables_dir), out_dir)
-    return changelog.current(spark, os.path.join(out_dir, "count_log"), ["hour", "topic"], ["hour", "topic", "versions"])
+    return topic_counts(spark, out_dir)
