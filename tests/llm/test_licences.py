@@ -65,3 +65,8 @@ def test_repeated_rows_missing_ids_and_no_rows(spark):
     df = spark.createDataFrame([(None, "MIT License"), (1, "MIT License"), (1, "MIT License")], "doc_id long, text string")
     assert [row.labels for row in licences.scan(df).collect()] == [["mit"]] * 3
     assert licences.scan(df.limit(0)).collect() == []
+
+
+def test_a_line_terminator_belongs_to_its_word(spark):
+    docs = spark.createDataFrame([(1, "the mit license\u0085"), (2, "the mit license\n")], "doc_id long, text string")
+    assert {row.doc_id: row.n_base for row in licences.scan(docs).collect()} == {1: 0, 2: 1}

@@ -68,3 +68,10 @@ def test_odd_rows(spark):
     got = removed(spark, [(None, text, "x"), (1, text, "x"), (1, text, "x"), (2, None, "x"), (3, "", "x"), (4, "\n\n\n", "x"), (5, "\n\n\n", "x")])
     assert got == {(None, text): 0, (1, text): 0, (2, None): 0, (3, ""): 0, (4, "\n\n\n"): 0, (5, "\n\n\n"): 0}
     assert removed(spark, []) == {}
+
+
+def test_columns_with_the_names_of_helpers_stay(spark):
+    text = "one line here\nand a second\n"
+    docs = spark.createDataFrame([(i, text, i, i + 1, i + 2) for i in (1, 2)], "doc_id long, text string, _id int, _going int, _done int")
+    rows = {row.doc_id: tuple(row)[2:] for row in lines.remove_repeated_chunks(docs).collect()}
+    assert rows == {1: (1, 2, 3, 0), 2: (2, 3, 4, 2)}

@@ -91,14 +91,14 @@ def _blocks(lines: Column, longest: int) -> Column:
 
 
 def _phrase_columns(words: Column, phrases: dict[str, str]) -> Column:
-    starts = " (?=(?:" + "|".join(phrases) + ")(?: |$))"
+    starts = " (?=(?:" + "|".join(phrases) + r")(?: |\z))"
 
     def placed(pieces: Column) -> Column:
         # The first piece is what stands before the first phrase; a phrase at the very start leaves it empty.
         found = F.size(pieces) - 1
         none = F.lit(None).cast("long")
         total = _count(words)
-        labels = [F.when(words.rlike(f"(?:^| ){phrase}(?: |$)"), F.lit(label)) for phrase, label in phrases.items()]
+        labels = [F.when(words.rlike(rf"(?:^| ){phrase}(?: |\z)"), F.lit(label)) for phrase, label in phrases.items()]
         return F.struct(
             total.cast("long").alias("n_words"),
             found.cast("long").alias("n_base"),

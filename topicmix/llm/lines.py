@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicmix.llm.common import settle, slices, utf8
+from topicmix.llm.common import free_name, settle, slices, utf8
 
 LONG_LINE_WORDS = 50  # a line of so many words is a passage by itself
 KEY_BYTES = 16  # per line
@@ -111,12 +111,14 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     A passage of two or more lines, or of one line with ``LONG_LINE_WORDS`` words, stays in the document with
     the smallest ``doc_id`` that has it, at its first place there, and goes everywhere else.  Passages are
     judged on the texts as given; the first place of every line stays.  ``removed_lines`` counts what went,
-    blank lines within passages included; a column of that name is overwritten.  Null texts stay null.  Rows without an id lose only what they repeat themselves, and
-    don't count as places.  Rows that share an id count as one document.
+    blank lines within passages included; a column of that name is overwritten.  Null texts stay null.  Rows
+    without an id lose only what they repeat themselves, and don't count as places.  Rows that share an id count
+    as one document.
     """
     repeated = settle(repeated_chunks(docs), "repeated-chunks")
     places = later_places(_keys(docs, with_text=False), repeated)
-    going = places.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("key").alias("_going"))
+    own_id, keys, done = (free_name(docs, name) for name in ("_id", "_going", "_done"))
+    going = places.groupBy(F.col("doc_id").alias(own_id)).agg(F.collect_set("key").alias(keys))
 
     @F.pandas_udf("struct<text:string,removed_lines:long>")
     def rewrite(texts, keys):
@@ -138,10 +140,10 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
         return pd.DataFrame(out, columns=["text", "removed_lines"])
 
     names = [name for name in docs.columns if name != "removed_lines"]
-    done = docs.select(*[F.col(f"`{name}`") for name in names]).join(going, F.col("doc_id") == F.col("_id"), "left")
-    done = done.withColumn("_done", rewrite(F.col("text").cast("string"), "_going"))
-    columns = [F.col("_done.text") if name == "text" else F.col(f"`{name}`") for name in names]
-    return done.select(*columns, "_done.removed_lines")
+    joined = docs.select(*[F.col(f"`{name}`") for name in names]).join(going, F.col("doc_id") == F.col(own_id), "left")
+    joined = joined.withColumn(done, rewrite(F.col("text").cast("string"), keys))
+    columns = [F.col(f"{done}.text") if name == "text" else F.col(f"`{name}`") for name in names]
+    return joined.select(*columns, f"{done}.removed_lines")
 
 
 def remove_repeated_chunks_job(spark: SparkSession, tables: str) -> DataFrame:

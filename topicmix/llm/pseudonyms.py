@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicmix.llm.common import let
+from topicmix.llm.common import free_name, let
 
 KEY_SETTING = "spark.topicmix.pseudonymKey"
 DIGITS = "0123456789"
@@ -160,6 +160,19 @@ def _tail(value: Column, kept: int, key: str) -> Column:
     return let(moved, lambda digits: _refill(value, digits, "0-9"))
 
 
+def _social(value: Column, key: str) -> Column:
+    """All digits are permuted, again and again until the number is one that can be given out.
+
+    This keeps different numbers different.  One turn in nine gives no such number, so 20 turns always suffice.
+    """
+    again = lambda moved, _: F.when(_is_social(moved), moved).otherwise(_tail(moved, 0, key))
+    return F.aggregate(F.array(*[F.lit(turn) for turn in range(20)]), _tail(value, 0, key), again)
+
+
+def _is_social(value: Column) -> Column:
+    return ~value.rlike("^(?:000|666|9)|-00-|-0000$")
+
+
 def _address(value: Column, key: str) -> Column:
     """Four bytes, permuted as eight hexadecimal digits."""
     octets = F.split(value, r"\.")
@@ -205,7 +218,6 @@ def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one matched value; values that fail their format's check stay as they are."""
     is_a = lambda pattern: value.rlike(f"^(?:{pattern})$")
     octets = F.forall(F.split(value, r"\."), lambda x: x.cast("int") <= 255)
-    social = ~value.rlike("^(?:000|666|9)|-00-|-0000$")
     at = F.position(F.lit("@"), value)
     equals = F.position(F.lit("="), value)
     return (
@@ -221,7 +233,7 @@ def pseudonym(value: Column, key: str) -> Column:
             .otherwise(value),
         )
         .when(is_a(ADDRESS), F.when(octets, _address(value, key)).otherwise(value))
-        .when(is_a(SOCIAL), F.when(social, _tail(value, 0, key)).otherwise(value))
+        .when(is_a(SOCIAL), F.when(_is_social(value), _social(value, key)).otherwise(value))
         .when(is_a(PHONE), _phone(value, key))
         .when(is_a(CARD), F.when(_passes_luhn(_digits(value)), _card(value, key)).otherwise(_card_within(value, key)))
         .when(is_a(WORLD_PHONE), F.when(F.length(_digits(value)).between(8, 15), _tail(value, 2, key)).otherwise(value))
@@ -232,8 +244,8 @@ def pseudonym(value: Column, key: str) -> Column:
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """All rows and columns of ``docs`` with the personal data in ``text`` replaced.
 
-    Replaced are card numbers with a right check digit, also next to other short numbers, social security numbers, phone numbers, IPv4
-    addresses, calendar dates (1900 to August 2099), the local part of e-mail addresses, and access keys
+    Replaced are card numbers with a right check digit, also next to other short numbers, social security
+    numbers, phone numbers, IPv4 addresses, calendar dates (1900 to August 2099), the local part of e-mail addresses, and access keys
     and passwords.  ``n_pseudonyms`` counts the changed values; a column of that name is overwritten.  A
     null text stays null with a count of 0.  Rows are changed where they are read, without a shuffle.
     """
@@ -250,10 +262,14 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     same = F.struct(F.col("text").cast("string").alias("text"), F.lit(0).cast("long").alias("n"))
     done = F.when(F.col("text").rlike(ANY), let(F.regexp_extract_all("text", F.lit(ANY), 0), rebuilt)).otherwise(same)
     kept = [name for name in docs.columns if name != "n_pseudonyms"]
-    columns = [F.col("_done.text").alias("text") if name == "text" else F.col(f"`{name}`") for name in kept]
-    return docs.withColumn("_done", done).select(*columns, F.col("_done.n").alias("n_pseudonyms"))
+    new = free_name(docs, "_done")
+    columns = [F.col(f"{new}.text") if name == "text" else F.col(f"`{name}`") for name in kept]
+    return docs.withColumn(new, done).select(*columns, F.col(f"{new}.n").alias("n_pseudonyms"))
 
 
 def pseudonymise_job(spark: SparkSession, tables: str) -> DataFrame:
-    """All documents with personal data replaced; set the key in ``spark.topicmix.pseudonymKey``."""
-    return pseudonymise(spark.read.parquet(f"{tables}/documents.parquet"), spark.conf.get(KEY_SETTING, "topicmix"))
+    """All documents with personal data replaced, by the secret key in ``spark.topicmix.pseudonymKey``."""
+    key = spark.conf.get(KEY_SETTING, None)
+    if not key:
+        raise ValueError(f"set {KEY_SETTING} to a secret of your own")
+    return pseudonymise(spark.read.parquet(f"{tables}/documents.parquet"), key)
