@@ -116,6 +116,10 @@ def test_many_partitions_are_folded_in_fewer_tasks(spark, monkeypatch):
     monkeypatch.setattr(em, "MOST_TASKS", 2)
     points = spark.createDataFrame([([float(i), 1.0],) for i in range(40)], "vector array<double>").repartition(10)
     partial = em.partial_stats(points, [((), Mixture.spherical([[0.0, 0.0]], 1.0))], 0.0, center=False)
-    assert partial.where("component = -1").count() == 2
-    merged = {(r.component, r.idx): r.value for r in em.merge_partials(partial).collect()}
-    assert merged[-1, 0] == 40 and merged[0, 2] == sum(range(40)) and merged[0, 3] == 40
+    assert partial.count() == 2
+    monkeypatch.setattr(em, "TASKS_A_SHARE", 1)
+    for added in (em.merge_partials(partial), em.merge_partials(em.merge_partials(partial))):
+        (row,) = added.collect()
+        np.testing.assert_allclose(row.stats[:2] + row.stats[3:5], [40, 40, sum(range(40)), 40], rtol=1e-12)
+    nothing = em.partial_stats(points.limit(0), [((), Mixture.spherical([[0.0, 0.0]], 1.0))], 0.0)
+    assert em.merge_partials(nothing).collect() == []

@@ -7,9 +7,8 @@ E-step (per point x and component j)::
 
 Each task folds its points into per-component statistics — mass Σr, first moment Σr·(x−c),
 second moment Σr·(x−c)(x−c)ᵀ (or only its diagonal) and the log-likelihood share Σr·loglik(x) —
-and emits them once per partition in long form ``(tags…, component, idx, value)``.  A plain
-``groupBy(…).sum`` merges the partials on the executors (map-side combine, one shuffle whose keys
-spread over k·(d²+d+2) groups), and only the merged, model-sized result reaches the driver.
+and emits them as one packed array per model.  The executors add the arrays up in two levels, so that
+no task adds those of all partitions, and only the merged, model-sized result reaches the driver.
 
 ``c`` is the component's current mean when ``center=True`` (training: avoids cancellation in
 Σr·xxᵀ − mass·μμᵀ) and 0 for raw moments.
@@ -21,6 +20,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +34,8 @@ KINDS = ("full", "diag", "tied")
 # Most tasks that one pass over the points is folded in.  Each sends k·(d²+d+2) numbers to the merge, which
 # so stays the same size however many partitions the points have.
 MOST_TASKS = 10_000
+# Tasks whose statistics are added up together, before these sums are.
+TASKS_A_SHARE = 100
 
 
 @dataclass
@@ -80,10 +83,10 @@ def partial_stats(
     tags: Sequence[tuple[str, str]] = (),
     vector_col: str = "vector",
 ) -> DataFrame:
-    """Per-partition partial statistics, long form: ``tags…, component, idx, value``.
+    """Per-partition partial statistics: ``tags…, share, stats``, one row per model.
 
-    Component −1 carries the point count at idx 0.  For component j: idx 0 mass, 1 loglik share,
-    2…d+1 the first moment, then the second moment (d² values row by row, or d for ``diag``).
+    ``stats`` starts with the point count.  Then follow, for each component, its mass, log-likelihood share,
+    first moment, and second moment (d² values row by row, or d for ``diag``).
     """
     if kind not in KINDS:
         raise ValueError(f"kind must be one of {KINDS}")
@@ -95,9 +98,7 @@ def partial_stats(
     schema = T.StructType(
         [T.StructField(n, _SQL_TYPES[t], False) for n, t in tags]
         + [
-            T.StructField("component", T.IntegerType(), False),
-            T.StructField("idx", T.IntegerType(), False),
-            T.StructField("value", T.DoubleType(), False),
+            T.StructField("stats", T.ArrayType(T.DoubleType(), False), False),
         ]
     )
     names = [f.name for f in schema.fields]
@@ -131,57 +132,31 @@ def partial_stats(
                         a[j, 2 + d :] += ((dx * rj[:, None]).T @ dx).ravel()
         if count == 0:
             return
-        for m, (tag_values, fac) in enumerate(loaded):
-            k = fac.k
-            comp = np.concatenate([[-1], np.repeat(np.arange(k, dtype=np.int32), width)]).astype(np.int32)
-            idx = np.concatenate([[0], np.tile(np.arange(width, dtype=np.int32), k)]).astype(np.int32)
-            val = np.concatenate([[float(count)], acc[m].ravel()])
-            n = len(val)
-            cols = [constant_column(v, t, n) for v, (_, t) in zip(tag_values, tags)]
-            cols += [pa.array(comp), pa.array(idx), pa.array(val, type=pa.float64())]
-            yield pa.RecordBatch.from_arrays(cols, names=names)
+        for sums, (tag_values, _) in zip(acc, loaded):
+            cols = [constant_column(v, t, 1) for v, (_, t) in zip(tag_values, tags)]
+            stats = pa.array([np.concatenate([[float(count)], sums.ravel()])], pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([*cols, stats], names=names)
 
-    return points.select(vector_col).coalesce(MOST_TASKS).mapInArrow(kernel, schema)
+    folded = points.select(vector_col).coalesce(MOST_TASKS).mapInArrow(kernel, schema)
+    return folded.withColumn("share", F.floor(F.spark_partition_id() / TASKS_A_SHARE))
 
 
 def merge_partials(*partials: DataFrame, tags: Sequence[str] = ()) -> DataFrame:
-    """Element-wise sum of partial statistics (associative and commutative)."""
+    """``tags…, share, stats``: the element-wise sum of partial statistics, which can be merged again."""
     union = partials[0]
     for p in partials[1:]:
         union = union.unionByName(p)
-    return union.groupBy(*tags, "component", "idx").agg(F.sum("value").alias("value"))
+    added = vector_to_array(Summarizer.sum(array_to_vector("stats"))).alias("stats")
+    shares = union.groupBy(*tags, "share").agg(added)
+    return shares.groupBy(*tags, (F.col("share") * 0).alias("share")).agg(added)
 
 
-def assemble(merged_rows, models: Sequence[tuple[tuple, Mixture]], kind: str, center: bool, n_tags: int) -> dict[tuple, Stats]:
-    """Turn collected long-form rows (an Arrow table) into ``Stats`` per model."""
-    moment = "diag" if kind == "diag" else "full"
-    cols = merged_rows.to_pydict()
-    tag_cols = [name for name in merged_rows.column_names[:n_tags]]
-    by_model: dict[tuple, list[int]] = {}
-    keys = list(zip(*[cols[c] for c in tag_cols])) if n_tags else [()] * merged_rows.num_rows
-    for i, key in enumerate(keys):
-        by_model.setdefault(tuple(key), []).append(i)
-    comp_all = np.asarray(cols["component"])
-    idx_all = np.asarray(cols["idx"])
-    val_all = np.asarray(cols["value"], dtype=np.float64)
-    out = {}
-    for key, mix in models:
-        key = tuple(key)
-        k, d = mix.k, mix.d
-        width = _width(d, moment)
-        table = np.zeros((k, width))
-        n = 0.0
-        rows = np.asarray(by_model.get(key, []), dtype=np.int64)
-        comp, idx, val = comp_all[rows], idx_all[rows], val_all[rows]
-        head = comp < 0
-        if head.any():
-            n = float(val[head].sum())
-        table[comp[~head], idx[~head]] = val[~head]
-        s2 = table[:, 2 + d :]
-        s2 = s2.reshape(k, d, d) if moment == "full" else s2
-        centre = mix.means.copy() if center else np.zeros((k, d))
-        out[key] = Stats(n, table[:, 0].copy(), table[:, 1].copy(), table[:, 2 : 2 + d].copy(), s2.copy(), centre)
-    return out
+def unpack(packed: np.ndarray, k: int, d: int, kind: str, center: np.ndarray) -> Stats:
+    """The statistics of one model from its merged array."""
+    table = packed[1:].reshape(k, _width(d, kind))
+    s2 = table[:, 2 + d :]
+    s2 = s2 if kind == "diag" else s2.reshape(k, d, d)
+    return Stats(float(packed[0]), table[:, 0].copy(), table[:, 1].copy(), table[:, 2 : 2 + d].copy(), s2.copy(), center)
 
 
 def collect_stats(
@@ -195,8 +170,14 @@ def collect_stats(
 ) -> dict[tuple, Stats]:
     """One E-step pass over ``points`` for every model; returns merged ``Stats`` per model key."""
     partial = partial_stats(points, models, floor, kind, center, tags, vector_col)
-    merged = merge_partials(partial, tags=[n for n, _ in tags])
-    return assemble(merged.toArrow(), models, kind, center, len(tags))
+    names = [n for n, _ in tags]
+    merged = {tuple(row[n] for n in names): np.array(row["stats"]) for row in merge_partials(partial, tags=names).collect()}
+    out = {}
+    for key, mix in models:
+        none = np.zeros(1 + mix.k * _width(mix.d, kind))
+        about = mix.means.copy() if center else np.zeros((mix.k, mix.d))
+        out[tuple(key)] = unpack(merged.get(tuple(key), none), mix.k, mix.d, kind, about)
+    return out
 
 
 def m_step(stats: Stats, previous: Mixture, kind: str = "full", reg: float = 0.0) -> Mixture:

@@ -157,18 +157,16 @@ def write_trace(spark: SparkSession, fit: Fit, path: str, mode: str = "error") -
     trace_frame(spark, fit).orderBy("iteration").select(line.alias("value")).coalesce(1).write.mode(mode).text(path)
 
 
-def stats_frame(merged: DataFrame, d: int, kind: str = "full") -> DataFrame:
-    """Long-form merged statistics as ``component, mass, s1, s2, loglik`` arrays."""
-    width = d if kind == "diag" else d * d
-    entries = F.sort_array(F.collect_list(F.struct("idx", "value")))
-    grouped = merged.where(F.col("component") >= 0).groupBy("component").agg(entries.alias("e"))
-    vals = F.transform("e", lambda s: s["value"])
-    return grouped.select(
-        "component",
-        vals[0].alias("mass"),
-        F.slice(vals, 3, d).alias("s1"),
-        F.slice(vals, 3 + d, width).alias("s2"),
-        vals[1].alias("loglik"),
+def stats_frame(merged: DataFrame, k: int, d: int) -> DataFrame:
+    """Merged statistics with full second moments, by component: ``component, mass, s1, s2, loglik``."""
+    width = 2 + d + d * d
+    components = F.transform(F.sequence(F.lit(0), F.lit(k - 1)), lambda j: F.slice("stats", j * width + 2, width))
+    return merged.select(F.posexplode(components).alias("component", "s")).select(
+        F.col("component").cast("int").alias("component"),
+        F.col("s")[0].alias("mass"),
+        F.slice("s", 3, d).alias("s1"),
+        F.slice("s", 3 + d, d * d).alias("s2"),
+        F.col("s")[1].alias("loglik"),
     )
 
 
@@ -186,7 +184,7 @@ def sufficient_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     pts = inputs.projection_points(spark, tables_dir)
     mix = inputs.saved_mixture(spark, tables_dir, "proj2d_k10", 3)
     merged = merge_partials(partial_stats(pts, [((), mix)], PROJECT_FLOOR, "full", center=False))
-    return stats_frame(merged, mix.d)
+    return stats_frame(merged, mix.k, mix.d)
 
 
 def merge_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -197,7 +195,7 @@ def merge_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     even = partial_stats(pts.where(F.col("line_no") % 2 == 0), [((), mix)], PROJECT_FLOOR, "full", center=False)
     odd_merged = merge_partials(odd)
     even_merged = merge_partials(even)
-    return stats_frame(merge_partials(odd_merged, even_merged), mix.d)
+    return stats_frame(merge_partials(odd_merged, even_merged), mix.k, mix.d)
 
 
 def _em_step(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
