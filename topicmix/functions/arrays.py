@@ -17,23 +17,6 @@ def first_argmax(arr: Column) -> Column:
     return (F.array_position(arr, F.array_max(arr)) - 1).cast("int")
 
 
-def log_sum_exp(arr: Column) -> Column:
-    """ln Σ exp(arr), stable for very small or very large values."""
-    top = F.array_max(arr)
-    total = F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + F.exp(x - top))
-    return top + F.log(total)
-
-
-def add_arrays(a: Column, b: Column) -> Column:
-    return F.zip_with(a, b, lambda x, y: x + y)
-
-
-def normalise_log(arr: Column) -> Column:
-    """exp(arr − ln Σ exp(arr)): probabilities from unnormalised log weights."""
-    lse = log_sum_exp(arr)
-    return F.transform(arr, lambda x: F.exp(x - lse))
-
-
 def exp_all(arr: Column) -> Column:
     return F.transform(arr, lambda x: F.exp(x))
 
