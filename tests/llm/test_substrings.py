@@ -56,3 +56,11 @@ def test_job_reports_checksums(spark, scratch):
     rows = {r.doc_id: r for r in substrings.remove_repeated_strings_job(spark, scratch).collect()}
     assert rows[2].n_removed == len(text) and rows[2].n_spans == 1
     assert rows[2].kept_sha256 == hashlib.sha256(b"!").hexdigest()
+
+
+def test_copies_of_one_text_go_without_the_sort(spark, monkeypatch):
+    text = " ".join(f"word{i}" for i in range(90))
+    rows = [(i, text) for i in range(5, 40)] + [(2, text[100:200]), (41, "own start " + text[:300]), (42, "short"), (43, "short")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    want = by_hand([(i, t.encode()) for i, t in rows], 50)
+    assert result(substrings.remove_repeated_strings(docs)) == want and want[39][1] == len(text)

@@ -5,7 +5,8 @@ with the smallest hash among those within the string, so neighbouring suffixes m
 together as one piece of text.  Sampled splitters range-partition the pieces by leading token into buckets
 of like size; each bucket sorts its suffixes by multikey quicksort, eight bytes at a time.  Equal strings
 have equal leading tokens and splitters never part a token, so no bucket boundary runs between equals.
-Pieces whose text around the leading token stands in one document alone are left out before the sort.
+Pieces whose text around the leading token stands in one document alone are left out before the sort, and so
+are whole copies of an earlier document: they go by their checksum alone.
 """
 
 from __future__ import annotations
@@ -15,10 +16,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicmix.llm.common import hashed_sample, slices, utf8
+from topicmix.llm.common import hashed_sample, settle, slices, utf8
+from topicmix.operators.joins import broadcast_if_small
 
 LENGTH = 50
 TOKEN = 8
@@ -171,13 +173,24 @@ def unpack_numbers(packed: bytes) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(planes.T).view("<i8").ravel())
 
 
+def later_copies(texts: DataFrame) -> DataFrame:
+    """The rows of ``texts(id, mark, size, digest)`` whose whole text stands in a row with a smaller id."""
+    groups = texts.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    return texts.join(groups.where("first < last"), "digest").where("id > first").select("id", "mark", "size")
+
+
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``id, mark, spans`` for ``docs(id, mark, text)``: spans packed as pairs of 64-bit numbers, start and end.
 
     A document may have several rows; together they cover every string of ``length`` bytes that also starts
     in a document with a smaller id.
     """
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    docs = docs.where("id is not null")
+    size, digest = F.octet_length("text").cast("long"), F.unhex(F.sha2("text", 256))
+    texts = settle(docs.select("id", "mark", size.alias("size"), digest.alias("digest")), "text-digests")
+    copies = settle(later_copies(texts.where(F.col("size") >= length)), "later-copies")
+    docs = docs.join(broadcast_if_small(copies.select("id", "mark")), ["id", "mark"], "left_anti")
+    total = (texts.agg(F.sum("size")).first()[0] or 0) - (copies.agg(F.sum("size")).first()[0] or 0)
     splitters = _splitters(docs, 1 + total // BUCKET_BYTES, length)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,10 +236,19 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         documents, start = owner[piece[found]], within[piece[found]] + step[found]
         return _spans(ids, marks, documents, start, length)
 
-    pieces = docs.where("id is not null").select("id", "mark", "text").mapInArrow(
+    pieces = docs.select("id", "mark", "text").mapInArrow(
         cut, "bucket int, marks binary, ids binary, begins binary, place binary, starts binary, sizes binary, text binary"
     )
-    return pieces.groupBy("bucket").applyInArrow(sort, "id long, mark long, spans binary")
+    whole = F.unhex(F.concat(F.lit("00" * 8), _little_endian(F.col("size"))))
+    return pieces.groupBy("bucket").applyInArrow(sort, "id long, mark long, spans binary").union(
+        copies.select("id", "mark", whole.alias("spans"))
+    )
+
+
+def _little_endian(number: Column) -> Column:
+    """Hexadecimal digits of a whole number's eight bytes, the lowest first."""
+    digits = F.lpad(F.hex(number), 16, "0")
+    return F.concat(*[F.substring(digits, at, 2) for at in range(15, 0, -2)])
 
 
 _PIECE = ["bucket", "marks", "ids", "begins", "place", "starts", "sizes", "text"]
