@@ -1,9 +1,11 @@
+import hashlib
+
 import numpy as np
 import pytest
 
 from topicmix.operators.gaussian import Mixture
 from topicmix.plans import choices
-from topicmix.plans.fitting import init_random_samples, kmeans_centres, sample_hash, select_k_bic
+from topicmix.plans.fitting import fit_mixture, init_random_samples, kmeans_centres, sample_hash, select_k_bic
 
 
 @pytest.fixture(scope="module")
@@ -66,3 +68,35 @@ def test_stories_on_two_subjects_get_their_topics(spark, scratch):
     lead = {r.story_id: r.topic for r in got if r["rank"] == 1}
     shared = [np.bincount([lead[i] for i in range(side, 120, 2)], minlength=5) for side in (0, 1)]
     assert shared[0].argmax() != shared[1].argmax()
+
+
+def test_topics_are_matched_by_common_points():
+    shared = {(0, 1): 5, (1, 1): 9, (1, 0): 8, (2, 0): 8}
+    assert choices.match_topics(shared, 4) == {1: 1, 2: 0, 0: 2, 3: 3}
+
+
+def test_refit_topics_keep_their_old_ids(spark):
+    draw = np.random.default_rng(2)
+    centres = np.array([[0.0, 0.0], [30.0, 0.0], [0.0, 30.0]])
+    rows = [(draw.normal(centres[i % 3], 1.0).tolist(),) for i in range(90 * 3)]
+    points = spark.createDataFrame(rows + rows[:3:3], "vector array<double>")
+    old, new = (Mixture.spherical(centres[order], 1.0) for order in ([0, 1, 2], [2, 0, 1]))
+    assert choices.renumber_topics(points, old, new) == [(0, 1, 91), (1, 2, 90), (2, 0, 90)]
+
+
+def test_cross_validation_equals_separate_fits(spark):
+    draw = np.random.default_rng(3)
+    rows = [(f"w{i // 2}", draw.normal([0.0, 20.0 * (i % 2)], 2.0).tolist()) for i in range(400)]
+    start = Mixture.spherical([[0.0, 1.0], [0.0, 15.0]], 10.0)
+    found = choices.cross_validate(spark.createDataFrame(rows, "word string, vector array<double>"), {2: start}).collect()
+    fold = lambda word: int(hashlib.md5(f"12345:{word}".encode()).hexdigest()[:15], 16) % 5
+    assert {(r.fold, r.n_test) for r in found} == {(f, sum(fold(w) == f for w, _ in rows)) for f in range(5)}
+    for row in found:
+        train = spark.createDataFrame([(v,) for w, v in rows if fold(w) != row.fold], "vector array<double>")
+        model = fit_mixture(train, start, floor=0.0, reg=1e-6).model
+        held = np.array([v for w, v in rows if fold(w) == row.fold])
+        density = sum(
+            weight * np.exp(-0.5 * np.einsum("ni,ij,nj->n", held - mean, np.linalg.inv(cov), held - mean)) / (2 * np.pi * np.sqrt(np.linalg.det(cov)))
+            for weight, mean, cov in zip(model.weights, model.means, model.covariances)
+        )
+        assert row.test_loglik == pytest.approx(np.log(density).mean()) and row.train_loglik > -6

@@ -207,5 +207,6 @@ def m_step(stats: Stats, previous: Mixture, kind: str = "full", reg: float = 0.0
         shared = np.einsum("k,kij->ij", stats.mass, covs) / n
         covs = np.broadcast_to(shared, (k, d, d)).copy()
     if reg:
-        covs = covs + reg * np.eye(d)[None, :, :]
+        updated = (stats.mass > 0.0) | (kind == "tied")
+        covs[updated] += reg * np.eye(d)
     return Mixture(weights, means, covs)
