@@ -176,7 +176,7 @@ def unpack_numbers(packed: bytes) -> np.ndarray:
 def later_copies(texts: DataFrame) -> DataFrame:
     """The rows of ``texts(id, mark, size, digest)`` whose whole text stands in a row with a smaller id."""
     groups = texts.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-    return texts.join(groups.where("first < last"), "digest").where("id > first").select("id", "mark", "size")
+    return texts.join(broadcast_if_small(groups.where("first < last").select("digest", "first")), "digest").where("id > first").select("id", "mark", "size")
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
