@@ -3,9 +3,9 @@ import random
 from topicmix.llm import lines
 
 
-def removed(spark, rows):
+def removed(spark, rows, least_bytes=1):
     df = spark.createDataFrame(rows, "doc_id long, text string, removed_lines string")
-    return {(r.doc_id, r.text): r.removed_lines for r in lines.remove_repeated_chunks(df).collect()}
+    return {(r.doc_id, r.text): r.removed_lines for r in lines.remove_repeated_chunks(df, least_bytes).collect()}
 
 
 def test_chunks_resist_shifts():
@@ -73,5 +73,38 @@ def test_odd_rows(spark):
 def test_columns_with_the_names_of_helpers_stay(spark):
     text = "one line here\nand a second\n"
     docs = spark.createDataFrame([(i, text, i, i + 1, i + 2) for i in (1, 2)], "doc_id long, text string, _id int, _going int, _done int")
-    rows = {row.doc_id: tuple(row)[2:] for row in lines.remove_repeated_chunks(docs).collect()}
+    rows = {row.doc_id: tuple(row)[2:] for row in lines.remove_repeated_chunks(docs, 1).collect()}
     assert rows == {1: (1, 2, 3, 0), 2: (2, 3, 4, 2)}
+
+
+def test_endings_that_all_code_shares_stay(spark):
+    # Two made-up programs with nothing in common but their closing braces and a long notice.
+    notice = "// This notice stands at the top of every file,\n// and it is longer than fifty bytes.\n"
+    one = notice + "int main() {\n  if (a) {\n    run(1);\n  }\n}\n"
+    two = notice + "void stop() {\n  for (;;) {\n    halt(2);\n  }\n}\n"
+    got = removed(spark, [(1, one, None), (2, two, None)], lines.LEAST_BYTES)
+    assert got == {(1, one): 0, (2, two.removeprefix(notice)): 2}
+
+
+def test_equals_looking_up_every_pair_of_lines(spark):
+    draw = random.Random(8)
+    words = [f"line {i} of the made-up text" for i in range(40)] + ["", "  "]
+    docs = [(i, "\n".join(draw.choices(words, k=draw.randrange(14)))) for i in range(40)]
+    pairs, want = {}, {}
+    for doc_id, text in docs:
+        rows = text.split("\n")
+        full = [at for at, row in enumerate(rows) if row.strip()]
+        going = set()
+        for a, b in zip(full, full[1:]):
+            first_doc, first_end = pairs.setdefault((rows[a], rows[b]), (doc_id, b))
+            if first_doc < doc_id or first_end < a:
+                going.update(range(a, b + 1))
+        size = lambda at: len("".join(rows[at].split()))
+        for start in sorted(going):
+            if start - 1 not in going:
+                end = next(at for at in range(start, len(rows) + 1) if at not in going)
+                if sum(map(size, range(start, end))) < 50:
+                    going -= set(range(start, end))
+        left = [row + "\n" * (at + 1 < len(rows)) for at, row in enumerate(rows) if at not in going]
+        want[doc_id] = "".join(left)
+    assert {doc_id: text for doc_id, text in removed(spark, [(*doc, None) for doc in docs], 50)} == want

@@ -17,6 +17,7 @@ from topicmix.llm.common import free_name, settle, slices, utf8
 
 LONG_LINE_WORDS = 50  # a line of so many words is a passage by itself
 KEY_BYTES = 16  # per line
+LEAST_BYTES = 50  # of a whole repeated run, white space apart; shorter ones, such as closing braces, stay
 
 # A passage with more than one in so many of all places is looked up by several tasks.  So many passages at
 # most are that common, and only they are broadcast.
@@ -105,12 +106,26 @@ def later_places(places: DataFrame, repeated: DataFrame, common_share: int = COM
     return dealt.join(copies, ["key", "share"]).where("doc_id > first_doc").select("doc_id", "key")
 
 
-def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
+def long_runs(lines: list[bytes], going: set[int], least_bytes: int) -> set[int]:
+    """The numbers in ``going`` whose run of neighbours holds ``least_bytes`` or more besides white space."""
+    kept: set[int] = set()
+    run: list[int] = []
+    for at in sorted(going):
+        if run and at > run[-1] + 1:
+            run = []
+        run.append(at)
+        if at + 1 not in going and sum(len(b"".join(lines[i].split())) for i in run) >= least_bytes:
+            kept.update(run)
+    return kept
+
+
+def remove_repeated_chunks(docs: DataFrame, least_bytes: int = LEAST_BYTES) -> DataFrame:
     """All rows and columns of ``docs`` with repeated passages taken out of ``text``.
 
     A passage of two or more lines, or of one line with ``LONG_LINE_WORDS`` words, stays in the document with
     the smallest ``doc_id`` that has it, at its first place there, and goes everywhere else.  Passages are
-    judged on the texts as given; the first place of every line stays.  ``removed_lines`` counts what went,
+    judged on the texts as given; the first place of every line stays.  Neighbouring passages go together, and only
+    if they hold ``least_bytes`` besides white space: lines that all code, tables or lists share stay.  ``removed_lines`` counts what went,
     blank lines within passages included; a column of that name is overwritten.  Null texts stay null.  Rows
     without an id lose only what they repeat themselves, and don't count as places.  Rows that share an id count
     as one document.
@@ -135,6 +150,7 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
                 # Only a place after the first one's end repeats it.
                 if key in gone or seen.setdefault(key, last) < first:
                     going.update(range(first, last + 1))
+            going = long_runs(lines, going, least_bytes)
             kept = b"".join(line for at, line in enumerate(lines) if at not in going)
             out.append((kept.decode() if going else text, len(going)))
         return pd.DataFrame(out, columns=["text", "removed_lines"])
