@@ -51,3 +51,13 @@ def test_odd_rows(spark):
     assert [r[:2] for r in contamination.find_benchmark_items(docs, bench).collect()] == [(1, 7), (1, 7)]
     assert contamination.find_benchmark_items(docs, bench.limit(0)).collect() == []
     assert contamination.find_benchmark_items(docs.limit(0), bench).collect() == []
+
+
+def test_scores_do_not_depend_on_the_number_of_indexes(spark, monkeypatch):
+    rows, draw, words = items(60, seed=4)
+    texts = [(i, " ".join(draw.choice(rows)[1].split()[draw.randrange(4) :] + draw.choices(words, k=draw.randrange(90)))) for i in range(60)]
+    tables = spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(rows, "item_id long, text string")
+    find = lambda: sorted((r.doc_id, r.item_id, round(r.score, 9)) for r in contamination.find_benchmark_items(*tables).collect())
+    one = find()
+    monkeypatch.setattr(contamination, "INDEX_BYTES", 3000)
+    assert find() == one and len(one) > 30

@@ -11,20 +11,23 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicmix.llm.common import slices, utf8
+from topicmix.llm.common import settle, slices, utf8
 
 THRESHOLD = 0.7  # least share of an item's own score
 OVERLAP = 0.8  # least share of the word sequences of the question, and of the answer
 SEQUENCE_WORDS = 5
 BLOCK_ITEMS = 8
 PASSAGES_AT_ONCE = 256
-INDEX_ITEMS = 50_000  # items per index; a larger benchmark gets several, and a pass over the texts for each
+# Items per index, and bytes of their texts; a larger benchmark gets several, and a pass over the texts for each.
+INDEX_ITEMS = 50_000
+INDEX_BYTES = 64 << 20
 
 K1, B = 1.2, 0.75
 
@@ -42,10 +45,30 @@ def sequences(words: list[bytes]) -> set[bytes]:
     return {b" " + b" ".join(words[i : i + SEQUENCE_WORDS]) + b" " for i in range(last if words else 0)}
 
 
+@dataclass
+class Benchmark:
+    """Figures over all items with words: their number, mean and largest length, and how many items hold each word."""
+
+    items: int
+    mean_length: float
+    longest: int
+    holders: dict[bytes, int]
+
+    @staticmethod
+    def of(items: list[tuple[int, str]]) -> Benchmark:
+        texts = [words for _, text in items if (words := words_of(text.encode()))]
+        lengths = [len(words) for words in texts] or [1]
+        return Benchmark(len(texts), sum(lengths) / len(lengths), max(lengths), Counter(word for words in texts for word in set(words)))
+
+
 class ItemIndex:
-    """An inverted index of at most ``INDEX_ITEMS`` items with the highest score per word and block."""
+    """An inverted index of some items of a benchmark with the highest score per word and block.
+
+    Scores depend on the whole benchmark, not on which items share an index.
+    """
 
-    def __init__(self, items: list[tuple[int, str]], threshold: float = THRESHOLD):
+    def __init__(self, items: list[tuple[int, str]], threshold: float = THRESHOLD, benchmark: Benchmark | None = None):
+        benchmark = benchmark or Benchmark.of(items)
         self.threshold = threshold
         held = [(item_id, text, words_of(text.encode())) for item_id, text in items]
         held = sorted((x for x in held if x[2]), key=lambda x: (len(x[2]), x[0]))  # like lengths share blocks
@@ -57,18 +80,19 @@ class ItemIndex:
             answer = words_of(sentences[-1].encode())
             question = words_of(" ".join(sentences[:-1]).encode()) or words
             self.parts.append((sequences(question), sequences(answer or words)))
-        self.longest = max((len(words) for _, _, words in held), default=1)
+        self.longest = benchmark.longest
         found: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
         for at, (_, _, words) in enumerate(held):
             for word, count in Counter(words).items():
                 found[word].append((at, count))
         lengths = np.array([len(words) for _, _, words in held], float)
-        norm = K1 * (1 - B + B * lengths / max(1.0, lengths.mean() if len(lengths) else 1.0))
+        norm = K1 * (1 - B + B * lengths / benchmark.mean_length)
         own = np.zeros(len(held))
         self.postings: dict[bytes, tuple[np.ndarray, np.ndarray]] = {}
         for word, pairs in found.items():
             at, count = np.array(pairs).T
-            rarity = np.log(1 + (len(held) - len(at) + 0.5) / (len(at) + 0.5))
+            holders = benchmark.holders[word]
+            rarity = np.log(1 + (benchmark.items - holders + 0.5) / (holders + 0.5))
             score = rarity * count * (K1 + 1) / (count + norm[at])
             own[at] += score
             self.postings[word] = at, score
@@ -153,6 +177,18 @@ def _look_up(stacked: tuple[np.ndarray, np.ndarray, np.ndarray], row: np.ndarray
     return of, numbers[at], values[at]
 
 
+def _with_words(items: DataFrame) -> DataFrame:
+    """``item_id, text, shard, length, words`` with each item's distinct words."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            words = [words_of(text) for text in utf8(batch.column(1))]
+            columns = [pa.array(map(len, words), pa.int64()), pa.array([list(set(w)) for w in words], pa.list_(pa.binary()))]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], ["item_id", "text", "shard", "length", "words"])
+
+    return items.mapInArrow(run, "item_id long, text string, shard int, length long, words array<binary>")
+
+
 def find_benchmark_items(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``doc_id, item_id, score, question_overlap, answer_overlap`` for every item that a document holds.
 
@@ -162,14 +198,23 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, threshold: float = T
     named = items.where("item_id is not null and text is not null").select(
         F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")
     ).distinct()
-    shards = max(1, -(-named.count() // INDEX_ITEMS))
+    size = named.agg(F.count("*").alias("items"), F.sum(F.octet_length("text")).alias("bytes")).first()
+    shards = max(1, -(-size["items"] // INDEX_ITEMS), -(-(size["bytes"] or 0) // INDEX_BYTES))
+    shard_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)).cast("int")
+    held = settle(_with_words(named.withColumn("shard", shard_of)).where("length > 0"), "benchmark-items")
+    whole = held.agg(F.count("*").alias("items"), F.avg("length").alias("mean"), F.max("length").alias("longest")).first()
+    places = held.select("shard", F.explode("words").alias("word"))
+    holders = places.groupBy("word").agg(F.count("*").alias("n"), F.collect_set("shard").alias("shards"))
+    holders = settle(holders, "benchmark-words") if shards > 1 else holders
     asked = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     names = ["doc_id", "item_id", "score", "question_overlap", "answer_overlap"]
     types = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64()]
     found = None
     for shard in range(shards):
-        part = named.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard)
-        index = ItemIndex([tuple(row) for row in part.collect()], threshold)
+        part = held.where(F.col("shard") == shard).select("item_id", "text")
+        known = {bytes(row.word): row.n for row in holders.where(F.array_contains("shards", shard)).select("word", "n").collect()}
+        benchmark = Benchmark(whole["items"], whole["mean"] or 1.0, whole["longest"] or 1, known)
+        index = ItemIndex([tuple(row) for row in part.collect()], threshold, benchmark)
 
         def run(batches: Iterator[pa.RecordBatch], index: ItemIndex = index) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches):
