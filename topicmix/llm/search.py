@@ -7,13 +7,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topicmix.llm.common import slices
 
 BLOCK_ROWS = 4096
 SCALE = 256
+# Vectors of one side that a tile compares, in bytes.
+TILE_BYTES = 16 << 20
 
 
 def whole_vectors(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
@@ -78,53 +80,70 @@ def select_top(scores: np.ndarray, ids: np.ndarray, own: np.ndarray, k: int) ->
     return np.nonzero(above)
 
 
-def _best(found: DataFrame, k: int, *groups: Column | str) -> DataFrame:
-    order = Window.partitionBy(*groups).orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+def best_of(queries: np.ndarray, own: np.ndarray, candidates: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query row, candidate id and score of each query's ``k`` best among ``candidates``, whose ``ids`` ascend.
+
+    Candidates are scored in slices.  As ids ascend, a later one must beat the k-th best so far to count.
+    """
+    rows, found, scores = (np.zeros(0, np.int64) for _ in range(3))
+    bar, full = np.zeros(len(own), np.int64), np.zeros(len(own), bool)
+    for start in range(0, len(ids), BLOCK_ROWS):
+        part = ids[start : start + BLOCK_ROWS]
+        held = products(queries, candidates[start : start + BLOCK_ROWS])
+        if full.all():
+            i, j = np.nonzero(held > bar[:, None])
+            i, j = (side[part[j] != own[i]] for side in (i, j))
+        else:
+            i, j = select_top(held, part, own, k)
+        rows, found, scores = (np.concatenate(pair) for pair in ((rows, i), (found, part[j]), (scores, held[i, j])))
+        order = np.lexsort((found, -scores, rows))
+        rows, found, scores = rows[order], found[order], scores[order]
+        place = np.arange(len(rows)) - np.searchsorted(rows, rows)
+        last = place == k - 1
+        bar[rows[last]], full[rows[last]] = scores[last], True
+        rows, found, scores = rows[place < k], found[place < k], scores[place < k]
+    return rows, found, scores
+
+
+def unpack(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Ids, ascending, and vectors of the blocks in a tile."""
+    ids = np.concatenate([np.frombuffer(block, "<i8") for block in tile["ids"].to_pylist()])
+    matrix = np.concatenate([np.frombuffer(block, "<i8") for block in tile["matrix"].to_pylist()]).reshape(len(ids), -1)
+    order = np.argsort(ids, kind="stable")
+    return ids[order], matrix[order]
 
 
-def top_matches(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFrame:
+def top_matches(queries: DataFrame, candidates: DataFrame, k: int = 5, tile_bytes: int = TILE_BYTES) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` candidates with the highest inner product per query.
 
     Both tables are ``id, values`` as from :func:`whole_vectors`; a candidate with the query's id is the
     query itself and doesn't count.  Only vectors of one width are compared.  Fewer candidates than ``k``
     give fewer rows; ties go to the smaller id; scores beyond 64 bits are held at the limit.
 
-    Candidates are dealt to cells once and every query block visits every cell.  Each tile keeps ``k``
-    rows per query; the lists are merged per task, then per group of cells, then per query.
+    Either side is dealt to parts of about ``tile_bytes``, and each pair of parts is a tile.  A task holds the
+    two parts of a tile once, however many blocks they have.  Tiles give ``k`` rows per query, which are merged.
     """
-    cells = int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shards = blocks(candidates).select(
-        "width", F.pmod(F.xxhash64("ids"), F.lit(cells)).alias("cell"), F.col("ids").alias("c"), F.col("matrix").alias("cm")
-    )
-    asked = blocks(queries).select(
-        "width", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(cells - 1).cast("long"))).alias("cell"), "ids", "matrix"
-    )
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 1):
-            cell, width, ids, matrix, others, tile = (column[0].as_py() for column in batch.columns)
-            ids, others = np.frombuffer(ids, "<i8"), np.frombuffer(others, "<i8")
-            matrix = np.frombuffer(matrix, "<i8").reshape(len(ids), width)
-            tile = np.frombuffer(tile, "<i8").reshape(len(others), width)
-            for start in range(0, len(ids), 512):
-                own = ids[start : start + 512]
-                scores = products(matrix[start : start + 512], tile)
-                rows, columns = select_top(scores, others, own, k)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.full(len(rows), cell, np.int64)),
-                        pa.array(own[rows]),
-                        pa.array(others[columns]),
-                        pa.array(scores[rows, columns]),
-                    ],
-                    ["cell", "query_id", "vec_id", "score"],
-                )
-
-    tiles = asked.join(shards, ["width", "cell"]).select("cell", "width", "ids", "matrix", "c", "cm")
-    found = tiles.mapInArrow(score, "cell long, query_id long, vec_id long, score long")
-    merged = _best(found, k, "query_id", F.pmod("cell", F.lit(math.isqrt(cells) + 1)))
-    return _best(merged, k, "query_id").select("query_id", "rank", "vec_id", "score")
+    parts = lambda side: math.ceil((side.agg(F.sum(F.size("values"))).first()[0] or 0) * 8 / tile_bytes) or 1
+    asked_parts, cells = parts(queries), parts(candidates)
+    dealt = lambda count: F.pmod(F.xxhash64("ids"), F.lit(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    asked = blocks(queries).select("width", dealt(asked_parts).alias("part"), every(cells).alias("cell"), "ids", "matrix")
+    shards = blocks(candidates).select("width", every(asked_parts).alias("part"), dealt(cells).alias("cell"), "ids", "matrix")
+
+    def score(asked: pa.Table, shard: pa.Table) -> pa.Table:
+        found = [np.zeros((3, 0), np.int64)]
+        if asked.num_rows and shard.num_rows:
+            (own, matrix), (ids, candidates) = unpack(asked), unpack(shard)
+            for start in range(0, len(own), 512):
+                some = own[start : start + 512]
+                rows, others, scores = best_of(matrix[start : start + 512], some, candidates, ids, k)
+                found.append(np.stack([some[rows], others, scores]))
+        return pa.table(dict(zip(("query_id", "vec_id", "score"), np.concatenate(found, axis=1))))
+
+    tile = ("width", "part", "cell")
+    found = asked.groupBy(*tile).cogroup(shards.groupBy(*tile)).applyInArrow(score, "query_id long, vec_id long, score long")
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def top_matches_job(spark: SparkSession, tables: str) -> DataFrame:
