@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from topicmix.functions.text import tokens
+from topicmix.operators import bags
 from topicmix.operators.bags import bag_average
 from topicmix.plans.stories import ranked_topics, tag_changes, tags, topic_drift, topic_mix
 from topicmix.sources.stories import STORY_COLUMNS, ingest_stories, story_quarantine
@@ -111,3 +112,23 @@ def test_tag_changes_list_moved_topics_only(spark):
     scores = spark.createDataFrame(rows, "story_id long, known long, old_scores array<double>, new_scores array<double>")
     got = sorted(tuple(r) for r in tag_changes(scores).collect())
     assert got == [(1, 1, 2, None, None), (1, 3, None, 2, 0.3)]
+
+
+def test_vocabulary_in_parts_gives_the_same_scores(spark, monkeypatch):
+    draw = np.random.default_rng(9)
+    words = [f"wörd{i}" for i in range(60)]
+    vocab = spark.createDataFrame([(w, draw.uniform(size=3).tolist()) for w in words[:50]], "word string, probs array<double>")
+    rows = [(i, None if i % 3 else f"t{i}", draw.choice(words, draw.integers(0, 30)).tolist()) for i in range(40)]
+    docs = spark.createDataFrame(rows, "story_id bigint, title string, tokens array<string>").coalesce(1)
+    whole = {r.story_id: r for r in bag_average(docs, vocab, ["story_id", "title"]).collect()}
+    for name, value in (("PART_BYTES", 400), ("PART_DOCUMENTS", 4), ("ROWS_AT_ONCE", 7)):
+        monkeypatch.setattr(bags, name, value)
+    # Tokens never meet whole vectors in a join, and no task holds all of the vocabulary.
+    parts = bag_average(docs, vocab, ["story_id", "title"], max_bytes=0)
+    assert "Join" not in parts._jdf.queryExecution().optimizedPlan().toString()
+    got = parts.collect()
+    assert len(got) == len(whole) == 40
+    for r in got:
+        want = whole[r.story_id]
+        assert (r.title, r.tokens, r.known) == (want.title, want.tokens, want.known)
+        assert r.scores == want.scores or np.allclose(r.scores, want.scores, rtol=1e-12)
