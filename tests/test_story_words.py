@@ -1,5 +1,6 @@
 import datetime as dt
 import math
+import re
 
 import pytest
 
@@ -52,3 +53,15 @@ def test_unknown_words_take_the_mixture_of_their_stories(spark):
     probs = spark.createDataFrame([("x", [1.0, 0.0]), ("y", [0.0, 1.0])], "word string, probs array<double>")
     got = story_words.learn_words(stories(spark, "u U x u", "y u v", "u w without known words"), probs)
     assert {r.word: (r.occurrences, r.stories, list(r.probs)) for r in got.collect()} == {"u": (4, 2, [0.75, 0.25]), "v": (1, 1, [0.0, 1.0])}
+
+
+def test_no_shuffle_carries_all_topics_of_a_word(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = story_words.explain_tags(stories(spark, "A a b z", "b"), known(spark))
+        mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+        shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", got._jdf.queryExecution().explainString(mode))
+        assert shuffled and not any("probs" in columns for columns in shuffled)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

@@ -26,8 +26,9 @@ def explain_tags(clean: DataFrame, word_probs: DataFrame, n_tags: int = 3, n_wor
     """
     topics = F.transform(ranked_topics(F.col("scores"), n_tags), lambda t: t["topic"])
     tagged = story_scores(clean, word_probs).where("known > 0").select("story_id", "known", topics.alias("topics"))
-    known = token_counts(clean, ("story_id",)).withColumnRenamed("token", "word").join(broadcast_if_small(word_probs), "word")
-    earned = known.join(tagged, "story_id").select(
+    counts = token_counts(clean, ("story_id",)).withColumnRenamed("token", "word").join(tagged, "story_id")
+    # Words get their topics last: a row that goes on from here holds a single share, not all of a word's topics.
+    earned = counts.join(broadcast_if_small(word_probs), "word").select(
         "story_id", "word", F.col("c").alias("count"), "known", "probs", F.explode("topics").alias("topic")
     )
     contribution = F.round(F.col("count") * F.get("probs", F.col("topic")) / F.col("known"), 9)
