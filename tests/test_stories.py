@@ -132,3 +132,15 @@ def test_vocabulary_in_parts_gives_the_same_scores(spark, monkeypatch):
         want = whole[r.story_id]
         assert (r.title, r.tokens, r.known) == (want.title, want.tokens, want.known)
         assert r.scores == want.scores or np.allclose(r.scores, want.scores, rtol=1e-12)
+
+
+def test_documents_pass_a_part_of_the_vocabulary_in_batches(spark, monkeypatch):
+    monkeypatch.setattr(bags, "ROWS_AT_ONCE", 50)
+    vocab = spark.createDataFrame([("a", [1.0, 0.0]), ("b", [0.0, 1.0])], "word string, probs array<double>")
+    docs = spark.range(3000).select("id", F.array(F.when(F.col("id") % 3 == 0, "a").otherwise("b"), F.lit("z")).alias("tokens"))
+    summed = bag_average(docs, vocab, ["id"], max_bytes=0)
+    # Documents aren't gathered by group in Python, where their number would set the memory of a task.
+    plan = summed._jdf.queryExecution().optimizedPlan().toString()
+    assert "MapInArrow" in plan and "FlatMap" not in plan
+    got = summed.collect()
+    assert len(got) == 3000 and all((r.tokens, r.known, r.scores) == (2, 1, [1.0, 0.0] if r.id % 3 == 0 else [0.0, 1.0]) for r in got)

@@ -10,8 +10,8 @@ Two plans compute the same rows:
   once; each task maps its tokens to vocabulary rows with Arrow's vectorised set lookup and sums
   them with ``bincount``.  Documents are never shuffled and tokens never become rows.
 * **parts** (larger vocabularies): words are dealt to parts by their checksum, and each document's
-  tokens follow them.  A task meets one part of the vocabulary with some of the documents and returns
-  one partial sum per document; these are added up.  No token gets a vector of its own in a shuffle.
+  tokens follow them.  A task holds one part of the vocabulary while some of the documents pass by in batches,
+  and returns one partial sum per document; these are added up.  No token gets a vector of its own in a shuffle.
   Documents are told apart by all of ``keep``; null attributes are equal to each other.
 """
 
@@ -31,8 +31,10 @@ from pyspark.sql import types as T
 
 from topicmix.operators.scoring import broadcast_models, list_column
 
-# Largest vocabulary shipped to executors whole: the bytes of its words and vectors.  Every Python worker holds a copy.
+# Largest vocabulary shipped to executors whole: the bytes of its words, vectors and lookup table.  Every Python worker holds a copy.
 MAX_BROADCAST_BYTES = 32 << 20
+# Bytes of the lookup table for each word.
+LOOKUP_BYTES = 64
 # A larger one is held in parts of these bytes, each met by this many documents for each part there is.
 PART_BYTES, PART_DOCUMENTS = 64 << 20, 20_000
 # Documents whose tokens a task looks up at once.
@@ -69,7 +71,7 @@ def bag_average(
 ) -> DataFrame:
     """``keep…, tokens, known, scores`` (scores null when no token is known)."""
     max_bytes = MAX_BROADCAST_BYTES if max_bytes is None else max_bytes
-    size = F.octet_length(word_col) + 8 * F.size(vector_col)
+    size = F.octet_length(word_col) + 8 * F.size(vector_col) + LOOKUP_BYTES
     held = vocab.agg(F.sum(size)).first()[0] or 0
     if held <= max_bytes:
         return _broadcast_plan(docs, vocab, keep, tokens_col, word_col, vector_col)
@@ -133,25 +135,42 @@ def _parts_plan(docs, vocab, keep, tokens_col, word_col, vector_col, parts):
                 columns = [document, pa.array(rows % parts, pa.int32()), pa.ListArray.from_arrays(offsets, dealt)]
                 yield pa.RecordBatch.from_arrays(columns, ["document", "part", "tokens"])
 
-    def meet(bags: pa.Table, words: pa.Table) -> pa.Table:
-        tokens, known = bags["tokens"].combine_chunks(), words["word"].combine_chunks()
-        matrix = matrix_of(words["vector"].combine_chunks()) if len(words) else np.zeros((0, width))
-        found = [add_up(tokens.slice(start, ROWS_AT_ONCE), known, matrix) for start in range(0, len(tokens), ROWS_AT_ONCE)]
-        n_tokens, n_known, sums = (np.concatenate(column) for column in zip(*found)) if found else (np.zeros(0, int), np.zeros(0, int), np.zeros((0, width)))
-        named = {"document": bags["document"], "tokens": pa.array(n_tokens, pa.int64()), "known": pa.array(n_known, pa.int64())}
-        return pa.table(named | {"sums": list_column(sums)})
+    def meet(batches):
+        current, words, vectors = None, [], []
+        for batch in batches:
+            meeting, is_bag = (batch.column(name).to_numpy(zero_copy_only=False) for name in ("meeting", "is_bag"))
+            changes = np.nonzero((np.diff(meeting) != 0) | (is_bag[1:] != is_bag[:-1]))[0] + 1
+            for start, end in zip([0, *changes], [*changes, batch.num_rows]):
+                if start == end:
+                    continue
+                if meeting[start] != current:
+                    current, words, vectors = meeting[start], [], []
+                if not is_bag[start]:
+                    some = batch.slice(start, end - start)
+                    words.append(some.column("word"))
+                    vectors.append(matrix_of(some.column("vector")))
+                    continue
+                if len(words) != 1:
+                    words = [pa.concat_arrays(words) if words else pa.array([], pa.string())]
+                    vectors = [np.concatenate(vectors) if vectors else np.zeros((0, width))]
+                for first in range(start, end, ROWS_AT_ONCE):
+                    bags = batch.slice(first, min(ROWS_AT_ONCE, end - first))
+                    n_tokens, n_known, sums = add_up(bags.column("tokens"), words[0], vectors[0])
+                    columns = [bags.column("document"), pa.array(n_tokens, pa.int64()), pa.array(n_known, pa.int64()), list_column(sums)]
+                    yield pa.RecordBatch.from_arrays(columns, ["document", "tokens", "known", "sums"])
 
     width = vocab.select(F.size(vector_col)).first()[0]
     document = T.StructField("document", kept, False)
     dealt = T.StructType([document, T.StructField("part", T.IntegerType()), T.StructField("tokens", T.ArrayType(T.StringType()))])
     bags = docs.select(F.struct(*keep).alias("document"), F.col(tokens_col).alias("tokens")).mapInArrow(deal, dealt)
-    bags = bags.withColumn("group", F.pmod(F.xxhash64("document"), F.lit(groups)).cast("int"))
-    words = vocab.select(
-        F.col(word_col).alias("word"), F.col(vector_col).alias("vector"), F.pmod(F.crc32(F.col(word_col).cast("binary")), F.lit(parts)).cast("int").alias("part"),
-        F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"),
-    )
+    group = F.pmod(F.xxhash64("document"), F.lit(groups))
+    bags = bags.select((F.col("part") * F.lit(groups) + group).alias("meeting"), F.lit(True).alias("is_bag"), "document", "tokens")
+    part = F.pmod(F.crc32(F.col(word_col).cast("binary")), F.lit(parts))
+    words = vocab.select(F.col(word_col).alias("word"), F.col(vector_col).alias("vector"), F.explode(F.sequence(part * groups, part * groups + groups - 1)).alias("meeting"))
+    # The words of a meeting come before its documents, which pass by in batches: a task holds one part of the vocabulary only.
+    dealt = bags.unionByName(words.withColumn("is_bag", F.lit(False)), allowMissingColumns=True).repartition("meeting")
     summed = T.StructType([document, *(T.StructField(name, T.LongType()) for name in ("tokens", "known")), T.StructField("sums", T.ArrayType(T.DoubleType()))])
-    met = bags.groupBy("part", "group").cogroup(words.groupBy("part", "group")).applyInArrow(meet, summed)
+    met = dealt.sortWithinPartitions("meeting", "is_bag").mapInArrow(meet, summed)
     total = met.groupBy("document").agg(
         F.sum("tokens").alias("tokens"), F.sum("known").alias("known"), vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums")
     )
