@@ -6,7 +6,7 @@ import pytest
 from topicmix.config import PROJECT_FLOOR
 from topicmix.operators import em
 from topicmix.operators.em import collect_stats, m_step
-from topicmix.operators.gaussian import Mixture
+from topicmix.operators.gaussian import Factors, Mixture
 from topicmix.operators.scoring import mixture_measures
 from topicmix.plans.fitting import bic, fit_mixture
 
@@ -123,3 +123,17 @@ def test_many_partitions_are_folded_in_fewer_tasks(spark, monkeypatch):
         np.testing.assert_allclose(row.stats[:2] + row.stats[3:5], [40, 40, sum(range(40)), 40], rtol=1e-12)
     nothing = em.partial_stats(points.limit(0), [((), Mixture.spherical([[0.0, 0.0]], 1.0))], 0.0)
     assert em.merge_partials(nothing).collect() == []
+
+
+@pytest.mark.parametrize("moment", ["full", "diag"])
+@pytest.mark.parametrize("center", [True, False])
+def test_few_dimensions_are_folded_at_once_with_the_same_sums(monkeypatch, moment, center):
+    rng = np.random.default_rng(9)
+    x = np.concatenate([rng.normal(size=(1300, 3)) * 20, [[1e4, 0.0, 0.0]]])
+    covariances = np.stack([np.diag([4.0, 9.0, 0.0])] + [np.cov(rng.normal(size=(3, 9))) * 50 for _ in range(4)])
+    factors = Factors.of(Mixture(np.array([0.0, 0.1, 0.2, 0.3, 0.4]), rng.normal(size=(5, 3)) * 20, covariances))
+    for floor in (0.0, PROJECT_FLOOR):
+        together = em.fold(factors, x, floor, moment, center)
+        with monkeypatch.context() as one_by_one:
+            one_by_one.setattr(em, "LOW_DIMENSIONS", 0)
+            np.testing.assert_allclose(together, em.fold(factors, x, floor, moment, center), rtol=1e-9, atol=1e-6)
