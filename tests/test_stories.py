@@ -1,6 +1,7 @@
 import datetime as dt
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -144,3 +145,14 @@ def test_documents_pass_a_part_of_the_vocabulary_in_batches(spark, monkeypatch):
     assert "MapInArrow" in plan and "FlatMap" not in plan
     got = summed.collect()
     assert len(got) == 3000 and all((r.tokens, r.known, r.scores) == (2, 1, [1.0, 0.0] if r.id % 3 == 0 else [0.0, 1.0]) for r in got)
+
+
+def test_long_documents_are_looked_up_a_few_at_a_time(monkeypatch):
+    monkeypatch.setattr(bags, "ROWS_AT_ONCE", 4)
+    monkeypatch.setattr(bags, "TOKENS_AT_ONCE", 10)
+    sizes = [3, 7, 1, 25, 0, 0, 2, 2, 2, 2]
+    batch = pa.record_batch([pa.array([["a"] * n for n in sizes], pa.list_(pa.string()))], ["tokens"])
+    for rows in (batch, batch.slice(2)):
+        parts = list(bags.slices(rows))
+        assert [row for part in parts for row in part["tokens"].to_pylist()] == rows["tokens"].to_pylist()
+        assert [part.num_rows for part in parts] == [2, 1, 1, 4, 2][-len(parts) :]

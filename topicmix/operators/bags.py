@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import math
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +38,31 @@ MAX_BROADCAST_BYTES = 32 << 20
 LOOKUP_BYTES = 64
 # A larger one is held in parts of these bytes, each met by this many documents for each part there is.
 PART_BYTES, PART_DOCUMENTS = 64 << 20, 20_000
-# Documents whose tokens a task looks up at once.
-ROWS_AT_ONCE = 2048
+# Documents whose tokens a task looks up at once, and how many tokens these may have unless it is a single document.
+ROWS_AT_ONCE, TOKENS_AT_ONCE = 2048, 200_000
+
+
+def slices(batch: pa.RecordBatch, tokens_col: str = "tokens") -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch`` in slices of few tokens, so that long documents take no more memory than short ones."""
+    sizes = pc.fill_null(pc.list_value_length(batch.column(tokens_col)), 0).to_numpy(zero_copy_only=False)
+    ends = np.cumsum(sizes, dtype=np.int64)
+    start = 0
+    while start < batch.num_rows:
+        before = ends[start] - sizes[start]
+        end = max(start + 1, min(start + ROWS_AT_ONCE, int(np.searchsorted(ends, before + TOKENS_AT_ONCE, side="right"))))
+        yield batch.slice(start, end - start)
+        start = end
+
+
+def joined(pieces: list[np.ndarray], width: int) -> np.ndarray:
+    """All rows of ``pieces``, which is emptied on the way: no two copies of all rows are held."""
+    end = sum(map(len, pieces))
+    rows = np.empty((end, width))
+    while pieces:
+        piece = pieces.pop()
+        rows[end - len(piece) : end] = piece
+        end -= len(piece)
+    return rows
 
 
 def add_up(tokens: pa.Array, words: pa.Array, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -96,7 +120,7 @@ def _broadcast_plan(docs, vocab, keep, tokens_col, word_col, vector_col):
 
     def kernel(batches):
         vocab_words, p = shipped.value
-        for batch in (whole.slice(start, ROWS_AT_ONCE) for whole in batches for start in range(0, whole.num_rows, ROWS_AT_ONCE)):
+        for batch in (part for whole in batches for part in slices(whole, tokens_col)):
             n = batch.num_rows
             n_tokens, n_known, sums = add_up(batch.column(tokens_col), vocab_words, p)
             with np.errstate(invalid="ignore", divide="ignore"):
@@ -119,8 +143,7 @@ def _parts_plan(docs, vocab, keep, tokens_col, word_col, vector_col, parts):
 
     def deal(batches):
         for batch in batches:
-            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-                some = batch.slice(start, ROWS_AT_ONCE)
+            for some in slices(batch):
                 tokens = some.column("tokens")
                 coded = pc.list_flatten(tokens).dictionary_encode()
                 part_of = np.array([zlib.crc32((word or "").encode()) % parts for word in coded.dictionary.to_pylist()], np.int64)
@@ -152,9 +175,8 @@ def _parts_plan(docs, vocab, keep, tokens_col, word_col, vector_col, parts):
                     continue
                 if len(words) != 1:
                     words = [pa.concat_arrays(words) if words else pa.array([], pa.string())]
-                    vectors = [np.concatenate(vectors) if vectors else np.zeros((0, width))]
-                for first in range(start, end, ROWS_AT_ONCE):
-                    bags = batch.slice(first, min(ROWS_AT_ONCE, end - first))
+                    vectors = [joined(vectors, width)]
+                for bags in slices(batch.slice(start, end - start)):
                     n_tokens, n_known, sums = add_up(bags.column("tokens"), words[0], vectors[0])
                     columns = [bags.column("document"), pa.array(n_tokens, pa.int64()), pa.array(n_known, pa.int64()), list_column(sums)]
                     yield pa.RecordBatch.from_arrays(columns, ["document", "tokens", "known", "sums"])
